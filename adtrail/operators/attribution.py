@@ -60,6 +60,7 @@ def choose(found: DataFrame, ttl_ms: int, now: int | None) -> DataFrame:
         found.withColumn("_chosen", chosen)
         .withColumn("waited", before.isNull())
         .withColumn("status", status)
+        .withColumn("_next_arrival", after["arrival_time"])
         .drop("_before", "_after")
     )
 
@@ -77,7 +78,8 @@ def attribute(
     ``impressions`` and ``clicks`` are accepted, de-duplicated deliveries.
     Extra click columns (besides seq, request_id, click_time, arrival_time)
     are carried through.  With ``keep_choice`` the chosen impression's
-    ``impression_arrival`` and ``impression_seq`` are kept as well.
+    ``impression_arrival`` and ``impression_seq`` are kept as well, and
+    ``next_arrival``, the arrival of the first impression after the click.
     """
     if now is not None:
         impressions = impressions.where(F.col("arrival_time") <= now)
@@ -97,7 +99,11 @@ def attribute(
         *extra,
     ]
     if keep_choice:
-        cols += [chosen["arrival_time"].alias("impression_arrival"), chosen["seq"].alias("impression_seq")]
+        cols += [
+            chosen["arrival_time"].alias("impression_arrival"),
+            chosen["seq"].alias("impression_seq"),
+            F.col("_next_arrival").alias("next_arrival"),
+        ]
     return decided.select(*cols)
 
 
