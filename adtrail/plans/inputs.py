@@ -18,6 +18,11 @@ def clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted_clicks(tables.click_events(spark, data_dir))
 
 
+def clicks_from(df: DataFrame) -> DataFrame:
+    """Accepted clicks, one per seq, of any table with the click columns."""
+    return accepted_clicks(df)
+
+
 # DuckDB statement of the accepted events, the prefix of the test SQL below:
 # one row per seq, non-empty request id, 0 <= event time <= arrival time.
 ACCEPTED_EVENTS_SQL = """
