@@ -47,6 +47,16 @@ def _accept(time_col: str) -> Column:
     )
 
 
+def impression_accepted(impressions: DataFrame) -> DataFrame:
+    """Rows of accepted impressions, copies not collapsed (works on streams too)."""
+    return impressions.where(_accept("impression_time"))
+
+
+def click_accepted(clicks: DataFrame) -> DataFrame:
+    """Rows of accepted clicks, copies not collapsed (works on streams too)."""
+    return clicks.where(_accept("click_time"))
+
+
 def one_per_seq(df: DataFrame) -> DataFrame:
     """Collapse exact redeliveries: one row per ``seq``."""
     return df.dropDuplicates(["seq"])

@@ -24,6 +24,11 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath))
+
+
 def _committed_children(spark: SparkSession, root: str, prefix: str) -> list[int]:
     """Numbers ``n`` of committed sub-folders ``<prefix>=<n>`` of ``root``."""
     fs, jroot = _fs(spark, root)

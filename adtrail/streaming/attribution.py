@@ -1,0 +1,227 @@
+"""Streaming attribution: one query stores impressions, then resolves clicks.
+
+Each micro-batch of the mixed event feed runs the batch attribution rule on
+
+* impressions: the latest stored impression of every request id the batch
+  needs (read from the store state) plus the batch's own impressions;
+* clicks: the batch's clicks plus the clicks left pending by the batch before.
+
+Clicks that find an impression become ``attributed`` or ``invalid``; clicks
+without one stay ``pending`` while ``click_time + ttl`` is after the latest
+arrival seen, else ``expired``.  Given batches in arrival order that do not
+split equal arrival times, the outcomes equal the backfill over the same
+events, whatever the batch boundaries.
+
+State lives in folders under ``state_root``, one sub-folder per batch id:
+
+* ``impressions/batch_id=N``: accepted impressions of batch N (the store's log);
+* ``store/version=N``: compacted store (latest per request) every few batches;
+* ``pending/batch_id=N``: clicks still pending after batch N, with the clock;
+* ``outcomes/batch_id=N``: outcomes that became final in batch N;
+* ``ads/batch_id=N``: ads (latest attributed click per request) of batch N;
+* ``drained/``: pending clicks expired at the end of input.
+
+Batch N reads only state of batches before N and writes only its own
+folders, so replaying a batch (after a failure or restart) changes nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+from adtrail import schemas
+from adtrail.functions.validation import accepted_clicks, accepted_impressions
+from adtrail.operators.attribution import ads_from_outcomes, attribute
+from adtrail.operators.latest import latest_per_key
+from adtrail.schemas import AD_COLUMNS, IMPRESSION_COLUMNS, OUTCOME_COLUMNS
+from adtrail.settings import CLICK_TTL_MS, MICRO_BATCH_MS
+from adtrail.sources.stores import BatchParts, VersionedTable, path_exists
+from adtrail.streaming.sources import clicks_of, impressions_of
+
+STORED_IMPRESSION = schemas.IMPRESSION_EVENT
+PENDING = T.StructType(schemas.CLICK_EVENT.fields + [T.StructField("clock", T.LongType())])
+OUTCOME_STATE = T.StructType(schemas.OUTCOME.fields + [T.StructField("impression_arrival", T.LongType())])
+AD_STATE = T.StructType(
+    schemas.AD_INDEX.fields + [T.StructField("arrival_time", T.LongType()), T.StructField("seq", T.LongType())]
+)
+
+
+class StreamingAttribution:
+    """State, batch function and read-back of the streaming attribution job."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        state_root: str,
+        ttl_ms: int = CLICK_TTL_MS,
+        compact_every: int = 20,
+    ):
+        self.spark = spark
+        self.root = state_root.rstrip("/")
+        self.ttl_ms = ttl_ms
+        self.compact_every = compact_every
+        self.impressions = BatchParts(spark, f"{self.root}/impressions", STORED_IMPRESSION)
+        self.store = VersionedTable(spark, f"{self.root}/store", STORED_IMPRESSION)
+        self.pending = BatchParts(spark, f"{self.root}/pending", PENDING)
+        self.outcome_parts = BatchParts(spark, f"{self.root}/outcomes", OUTCOME_STATE)
+        self.ad_parts = BatchParts(spark, f"{self.root}/ads", AD_STATE)
+
+    # ------------------------------------------------------------ state reads
+
+    def _stored_before(self, batch_id: int) -> DataFrame:
+        """Latest stored impression per request id from all batches before ``batch_id``."""
+        versions = [v for v in self.store.versions() if v < batch_id]
+        base = self.store.read(versions[-1]) if versions else self.spark.createDataFrame([], STORED_IMPRESSION)
+        since = versions[-1] if versions else -1
+        parts = [b for b in self.impressions.batches() if since < b < batch_id]
+        log = base
+        if parts:
+            log = base.unionByName(
+                self.spark.read.schema(STORED_IMPRESSION).parquet(*[self.impressions.path(b) for b in parts])
+            )
+        return log
+
+    def _pending_before(self, batch_id: int) -> DataFrame:
+        ids = [b for b in self.pending.batches() if b < batch_id]
+        if not ids:
+            return self.spark.createDataFrame([], PENDING)
+        return self.pending.read(only=ids[-1])
+
+    # ------------------------------------------------------------ one batch
+
+    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._process(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        imps = accepted_impressions(impressions_of(batch)).select(*[f.name for f in STORED_IMPRESSION.fields])
+        clicks = accepted_clicks(clicks_of(batch))
+        pending = self._pending_before(batch_id)
+
+        prev_clock = pending.agg(F.max("clock")).collect()[0][0]
+        batch_clock = batch.agg(F.max("arrival_time")).collect()[0][0]
+        clocks = [c for c in (prev_clock, batch_clock) if c is not None]
+        now = max(clocks) if clocks else None
+
+        # Store first: this batch's impressions become part of the log.
+        self.impressions.write(imps, batch_id)
+
+        waiting = clicks.unionByName(pending.drop("clock"))
+        keys = waiting.select("request_id").distinct()
+        stored = latest_per_key(
+            self._stored_before(batch_id).join(keys, "request_id", "left_semi"),
+            "request_id",
+            ["arrival_time", "seq"],
+            [f.name for f in STORED_IMPRESSION.fields],
+        )
+        candidates = stored.unionByName(imps.join(keys, "request_id", "left_semi"))
+        if now is None:
+            now = 0
+        decided = attribute(candidates, waiting, ttl_ms=self.ttl_ms, now=now, keep_choice=True)
+        decided = decided.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            final = decided.where(F.col("status") != "pending")
+            self.outcome_parts.write(final.select(*OUTCOME_STATE.fieldNames()), batch_id)
+            self.pending.write(
+                decided.where(F.col("status") == "pending").select(
+                    "seq", "request_id", "click_time", "arrival_time", F.lit(now).cast("long").alias("clock")
+                ),
+                batch_id,
+            )
+            ads = latest_per_key(
+                final.where(F.col("status") == "attributed"),
+                "request_id",
+                ["arrival_time", "seq"],
+                AD_COLUMNS + ["arrival_time", "seq"],
+            )
+            self.ad_parts.write(ads.select(*AD_STATE.fieldNames()), batch_id)
+        finally:
+            decided.unpersist()
+
+        if self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
+            compacted = latest_per_key(
+                self._stored_before(batch_id + 1),
+                "request_id",
+                ["arrival_time", "seq"],
+                [f.name for f in STORED_IMPRESSION.fields],
+            )
+            self.store.write(compacted.select(*[f.name for f in STORED_IMPRESSION.fields]), batch_id)
+
+    # ------------------------------------------------------------ running
+
+    def start(
+        self,
+        feed: DataFrame,
+        checkpoint: str,
+        trigger_ms: int = MICRO_BATCH_MS,
+        available_now: bool = False,
+        name: str = "attribution",
+    ) -> StreamingQuery:
+        """Start the query on a streaming feed of mixed events."""
+        writer = feed.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(self.process_batch)
+        if available_now:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{trigger_ms} milliseconds")
+        return writer.start()
+
+    def drain(self) -> None:
+        """End of input: every click still pending expires."""
+        ids = self.pending.batches()
+        last = self.pending.read(only=ids[-1]) if ids else self.spark.createDataFrame([], PENDING)
+        expired = last.select(
+            "seq",
+            "request_id",
+            "click_time",
+            "arrival_time",
+            *[F.lit(None).cast(schemas.OUTCOME[c].dataType).alias(c) for c in schemas.IMPRESSION_PAYLOAD],
+            F.lit("expired").alias("status"),
+            F.lit(True).alias("waited"),
+            F.lit(None).cast("long").alias("impression_arrival"),
+        )
+        expired.write.mode("overwrite").parquet(f"{self.root}/drained")
+
+    # ------------------------------------------------------------ results
+
+    def outcomes(self, with_choice: bool = False) -> DataFrame:
+        """Every final outcome so far (after ``drain``, one per click)."""
+        out = self.outcome_parts.read()
+        if path_exists(self.spark, f"{self.root}/drained/_SUCCESS"):
+            out = out.unionByName(self.spark.read.schema(OUTCOME_STATE).parquet(f"{self.root}/drained"))
+        return out if with_choice else out.select(*OUTCOME_COLUMNS)
+
+    def pending_clicks(self) -> DataFrame:
+        ids = self.pending.batches()
+        return self.pending.read(only=ids[-1]) if ids else self.spark.createDataFrame([], PENDING)
+
+    def ad_index(self) -> DataFrame:
+        """One ad per request: the attributed click with the greatest (arrival_time, seq)."""
+        return latest_per_key(self.ad_parts.read(), "request_id", ["arrival_time", "seq"], AD_COLUMNS)
+
+    def impression_store(self) -> DataFrame:
+        """Current store: latest impression per request id, with defaults for nulls."""
+        from adtrail.operators.stores import store_defaults
+
+        ids = self.impressions.batches()
+        latest = latest_per_key(
+            self._stored_before((ids[-1] + 1) if ids else 0), "request_id", ["arrival_time", "seq"], IMPRESSION_COLUMNS
+        )
+        return store_defaults(latest.select(*IMPRESSION_COLUMNS))
+
+    def audit(self) -> DataFrame:
+        """Running outcome counts per (status, waited), pending clicks included."""
+        pending = self.pending_clicks().select(F.lit("pending").alias("status"), F.lit(True).alias("waited"))
+        return (
+            self.outcomes()
+            .select("status", "waited")
+            .unionByName(pending)
+            .groupBy("status", "waited")
+            .agg(F.count(F.lit(1)).alias("clicks"))
+        )
