@@ -122,8 +122,8 @@ SELECT app_id, day, spend, sum(spend) OVER (PARTITION BY app_id ORDER BY day) AS
 def top_ads_by_clicks(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
     """The ``top`` ads by attributed requests, ties broken by ad id."""
     per_ad = ads(spark, data_dir).groupBy("ad_id").agg(F.count(F.lit(1)).alias("clicked"))
-    best = per_ad.orderBy(F.desc("clicked"), F.asc("ad_id")).limit(top)
-    rank = F.row_number().over(Window.orderBy(F.desc("clicked"), F.asc("ad_id"))).alias("rank")
+    best = per_ad.orderBy(F.desc("clicked"), F.asc_nulls_last("ad_id")).limit(top)
+    rank = F.row_number().over(Window.orderBy(F.desc("clicked"), F.asc_nulls_last("ad_id"))).alias("rank")
     return best.select(rank, "ad_id", "clicked")
 
 
@@ -138,7 +138,7 @@ FROM ads GROUP BY ad_id ORDER BY rank LIMIT 100"""
 def ad_rank_within_app(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The ``top`` ads of each app by attributed requests."""
     per_ad = ads(spark, data_dir).groupBy("app_id", "ad_id").agg(F.count(F.lit(1)).alias("clicked"))
-    order = Window.partitionBy("app_id").orderBy(F.desc("clicked"), F.asc("ad_id"))
+    order = Window.partitionBy("app_id").orderBy(F.desc("clicked"), F.asc_nulls_last("ad_id"))
     ranked = per_ad.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     return ranked.select("app_id", "rank", "ad_id", "clicked")
 
