@@ -14,33 +14,41 @@ sent by a broken client), so the work is never grouped by request id alone.
 Events are cut into arrival-time slices and each ``(request_id, slice)`` is
 one window partition:
 
-1. One shuffle of clicks and impressions on ``(request_id, slice)``.  Inside a
-   slice, running ``last(..., ignorenulls)`` windows (growing frames, linear
-   time) give each click its nearest impression before and after within the
-   slice, and whole-slice frames give the slice's last and first impression.
-2. Only slices holding a click with no earlier impression in the slice need
-   anything from other slices.  One row per slice (an aggregate on the
-   window's own partitioning, no shuffle) feeds a second, small window per
-   request id over slice summaries, which carries the last impression of all
-   earlier slices forward and the first impression of all later slices back.
-   A hot request id has one summary row per slice it spans, bounded by the
-   time range, not by its event count.
-3. The carried values join back to the clicks on ``(request_id, slice)``; the
-   clicks keep their partitioning, so only the small carry side moves.
+1. Slice summaries: per ``(request_id, slice)`` the last and the first
+   impression, and whether the slice holds clicks.  A partial aggregation,
+   so only one row per slice and map task is shuffled.
+2. Carry: a window per request id over its slice summaries hands every slice
+   with clicks the last impression of all earlier slices and the first
+   impression of all later slices.  A hot request id has one row per slice
+   it spans, bounded by its time range, not by its event count.
+3. The one large shuffle: impressions, clicks and the carried impressions
+   (as extra rows, outside the slice's own time range so they sort first or
+   last) go to ``(request_id, slice)`` partitions, where running
+   ``last(..., ignorenulls)`` windows over growing frames (linear time) give
+   each click its neighbours.  Copies of a click share their slice, so they
+   collapse there without another shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adtrail.settings import ASOF_SLICE_MS
 
 
-def _last(col: str, window) -> F.Column:
+def _last(col: str, window) -> Column:
     return F.last(col, ignorenulls=True).over(window)
 
 
+def _descending_key(col: Column, dtype: T.DataType) -> Column:
+    """A key that orders like ``col`` reversed (numbers or structs of numbers)."""
+    if isinstance(dtype, T.StructType):
+        return F.struct(*[(-col[f.name]).alias(f.name) for f in dtype.fields])
+    return -col
+
+
 def nearest_impressions(
     impressions: DataFrame,
     clicks: DataFrame,
@@ -51,76 +59,95 @@ def nearest_impressions(
 
     ``impressions`` needs ``request_id``, ``arrival_time``, ``seq`` and the
     ``impression_columns``; ``clicks`` needs ``request_id``, ``arrival_time``
-    and ``seq``.  All click columns are returned unchanged.
+    and ``seq``.  Exact copies of an impression or a click (same seq, same
+    values) may be present; each click seq comes out once, with all its
+    columns unchanged.
     """
     click_columns = clicks.columns
+    slice_of = F.floor(F.col("arrival_time") / F.lit(slice_ms))
     imp = impressions.select(
         "request_id",
         "arrival_time",
         "seq",
-        F.lit(0).alias("_is_click"),
+        slice_of.alias("_slice"),
         F.struct("arrival_time", "seq", *impression_columns).alias("_imp"),
-        F.lit(None).alias("_click"),
     )
-    clk = clicks.select(
-        "request_id",
-        "arrival_time",
-        "seq",
-        F.lit(1).alias("_is_click"),
-        F.lit(None).cast(imp.schema["_imp"].dataType).alias("_imp"),
-        F.struct(*click_columns).alias("_click"),
-    )
-    imp = imp.withColumn("_click", F.lit(None).cast(clk.schema["_click"].dataType))
-    events = imp.unionByName(clk).withColumn("_slice", F.floor(F.col("arrival_time") / F.lit(slice_ms)))
-
-    part = Window.partitionBy("request_id", "_slice")
-    # Forward order: at equal arrival, impressions come before clicks, so an
-    # impression arriving in the same millisecond counts as "before".
-    fwd = part.orderBy("arrival_time", "_is_click", "seq")
-    # Backward order: at equal arrival, clicks come first; among impressions
-    # of equal arrival the greatest seq is met last, and so chosen.
-    bwd = part.orderBy(F.desc("arrival_time"), F.desc("_is_click"), "seq")
-    running = (Window.unboundedPreceding, Window.currentRow)
-    whole = (Window.unboundedPreceding, Window.unboundedFollowing)
-
-    sliced = events.select(
-        "request_id",
-        "_slice",
-        "_is_click",
-        "_click",
-        _last("_imp", fwd.rowsBetween(*running)).alias("_before_local"),
-        _last("_imp", bwd.rowsBetween(*running)).alias("_after_local"),
-        _last("_imp", fwd.rowsBetween(*whole)).alias("_slice_last"),
-        _last("_imp", bwd.rowsBetween(*whole)).alias("_slice_first"),
+    imp_type = imp.schema["_imp"].dataType
+    seq_type = imp.schema["seq"].dataType
+
+    # 1. Slice summaries, in one partial aggregation over impressions and clicks.
+    first_key = F.struct("arrival_time", _descending_key(F.col("seq"), seq_type).alias("_k"), "_imp")
+    summary = (
+        imp.select("request_id", "_slice", "_imp", first_key.alias("_first"), F.lit(0).alias("_clicked"))
+        .unionByName(
+            clicks.select(
+                "request_id",
+                slice_of.alias("_slice"),
+                F.lit(None).cast(imp_type).alias("_imp"),
+                F.lit(None).cast(imp.select(first_key).schema[0].dataType).alias("_first"),
+                F.lit(1).alias("_clicked"),
+            )
+        )
+        .groupBy("request_id", "_slice")
+        .agg(
+            F.max("_imp").alias("_slice_last"),
+            F.min("_first")["_imp"].alias("_slice_first"),
+            F.max("_clicked").alias("_clicked"),
+        )
     )
 
-    # One summary row per slice; a slice is a target when one of its clicks
-    # has no earlier impression inside the slice.
-    summary = sliced.groupBy("request_id", "_slice").agg(
-        F.first("_slice_last", ignorenulls=True).alias("_slice_last"),
-        F.first("_slice_first", ignorenulls=True).alias("_slice_first"),
-        F.max(((F.col("_is_click") == 1) & F.col("_before_local").isNull()).cast("int")).alias("_target"),
-    )
+    # 2. Carry neighbours from other slices into slices with clicks.
     by_request = Window.partitionBy("request_id")
     earlier = by_request.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     later = by_request.orderBy(F.desc("_slice")).rowsBetween(Window.unboundedPreceding, -1)
     carry = (
-        summary.where((F.col("_target") == 1) | F.col("_slice_last").isNotNull())
-        .select(
+        summary.select(
             "request_id",
             "_slice",
-            "_target",
+            "_clicked",
             _last("_slice_last", earlier).alias("_carry_before"),
             _last("_slice_first", later).alias("_carry_after"),
         )
-        .where(F.col("_target") == 1)
-        .drop("_target")
-        .repartition("request_id", "_slice")
+        .where(F.col("_clicked") == 1)
+        .select("request_id", "_slice", F.explode(F.array("_carry_before", "_carry_after")).alias("_imp"))
+        .where(F.col("_imp").isNotNull())
     )
 
-    found = sliced.where(F.col("_is_click") == 1).join(carry, ["request_id", "_slice"], "left")
-    return found.select(
-        *[F.col("_click")[c].alias(c) for c in click_columns],
-        F.coalesce("_before_local", "_carry_before").alias("_before"),
-        F.coalesce("_after_local", "_carry_after").alias("_after"),
+    # 3. One shuffle of everything on (request_id, slice).
+    no_click = F.lit(None).cast(T.StructType([clicks.schema[c] for c in click_columns]))
+    rows = (
+        imp.select("request_id", "_slice", "_imp", F.lit(0).alias("_is_click"), no_click.alias("_click"))
+        .unionByName(carry.select("request_id", "_slice", "_imp", F.lit(0).alias("_is_click"), no_click.alias("_click")))
+        .unionByName(
+            clicks.select(
+                "request_id",
+                slice_of.alias("_slice"),
+                F.lit(None).cast(imp_type).alias("_imp"),
+                F.lit(1).alias("_is_click"),
+                F.struct(*click_columns).alias("_click"),
+            )
+        )
+        .select("*", F.col("_imp")["arrival_time"].alias("_ia"), F.col("_click")["arrival_time"].alias("_ca"))
+        .withColumn("_t", F.coalesce("_ia", "_ca"))
+        .withColumn("_s", F.coalesce(F.col("_imp")["seq"], F.col("_click")["seq"]))
+    )
+    part = Window.partitionBy("request_id", "_slice")
+    # Forward order: at equal arrival, impressions come before clicks, so an
+    # impression arriving in the same millisecond counts as "before".
+    fwd = part.orderBy("_t", "_is_click", "_s").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Backward order: at equal arrival, clicks come first; among impressions
+    # of equal arrival the greatest seq is met last, and so chosen.
+    bwd = part.orderBy(F.desc("_t"), F.desc("_is_click"), "_s").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = (
+        rows.select(
+            "request_id",
+            "_slice",
+            "_is_click",
+            "_click",
+            _last("_imp", fwd).alias("_before"),
+            _last("_imp", bwd).alias("_after"),
+        )
+        .where(F.col("_is_click") == 1)
+        .dropDuplicates(["request_id", "_slice", "_click"])
     )
+    return found.select(*[F.col("_click")[c].alias(c) for c in click_columns], "_before", "_after")

@@ -22,7 +22,7 @@ from adtrail.sources import tables
 def outcomes(spark: SparkSession, data_dir: str, ttl_ms: int = CLICK_TTL_MS, keep_choice: bool = False) -> DataFrame:
     """Outcome of every accepted click over the complete input."""
     return attribute(
-        inputs.impressions(spark, data_dir), inputs.clicks(spark, data_dir), ttl_ms=ttl_ms, keep_choice=keep_choice
+        inputs.impression_rows(spark, data_dir), inputs.click_rows(spark, data_dir), ttl_ms=ttl_ms, keep_choice=keep_choice
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtrail.functions.validation import accepted_clicks, accepted_impressions
+from adtrail.functions.validation import accepted_clicks, accepted_impressions, click_accepted, impression_accepted
 from adtrail.sources import tables
 
 
@@ -18,6 +18,16 @@ def clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted_clicks(tables.click_events(spark, data_dir))
 
 
+def impression_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted impression rows, redelivered copies still in (for operators that collapse them)."""
+    return impression_accepted(tables.impression_events(spark, data_dir))
+
+
+def click_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted click rows, redelivered copies still in (for operators that collapse them)."""
+    return click_accepted(tables.click_events(spark, data_dir))
+
+
 def clicks_from(df: DataFrame) -> DataFrame:
     """Accepted clicks, one per seq, of any table with the click columns."""
     return accepted_clicks(df)

@@ -264,8 +264,8 @@ def ttl_sensitivity(spark: SparkSession, data_dir: str, ttls: list[int] | None =
     the as-of lookup runs once and only the final choice is repeated.
     """
     ttls = ttls or TTL_STEPS_MS
-    clicks = inputs.clicks(spark, data_dir)
-    found = nearest_impressions(inputs.impressions(spark, data_dir), clicks, IMPRESSION_PAYLOAD)
+    clicks = inputs.click_rows(spark, data_dir)
+    found = nearest_impressions(inputs.impression_rows(spark, data_dir), clicks, IMPRESSION_PAYLOAD)
     per_ttl = [choose(found, t, None).select(F.lit(t).cast("long").alias("ttl_ms"), "request_id", "status") for t in ttls]
     rows = per_ttl[0]
     for more in per_ttl[1:]:

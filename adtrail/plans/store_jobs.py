@@ -48,9 +48,9 @@ SELECT * FROM impression_store s WHERE s.request_id NOT IN (SELECT request_id FR
 
 def _new_ads_over_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ads from new events, with stored impressions arriving before every event."""
-    imps = inputs.impressions(spark, data_dir).select("seq", *IMPRESSION_COLUMNS, "arrival_time")
+    imps = inputs.impression_rows(spark, data_dir).select("seq", *IMPRESSION_COLUMNS, "arrival_time")
     imps = store_as_impressions(tables.load(spark, data_dir, "impression_store")).unionByName(imps)
-    return ads_from_outcomes(attribute(imps, inputs.clicks(spark, data_dir)))
+    return ads_from_outcomes(attribute(imps, inputs.click_rows(spark, data_dir)))
 
 
 def merge_ad_index(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
@@ -132,9 +132,9 @@ def resume_after_stop(spark: SparkSession, data_dir: str, out_root: str | None =
     """
     root = out_root or run_dir(spark, "resume")
     pending = inputs.clicks_from(tables.load(spark, data_dir, "pending_clicks")).withColumn("from_pending", F.lit(True))
-    new = inputs.clicks(spark, data_dir).withColumn("from_pending", F.lit(False))
+    new = inputs.click_rows(spark, data_dir).withColumn("from_pending", F.lit(False))
     clicks = pending.unionByName(new)
-    imps = inputs.impressions(spark, data_dir).select("seq", *IMPRESSION_COLUMNS, "arrival_time")
+    imps = inputs.impression_rows(spark, data_dir).select("seq", *IMPRESSION_COLUMNS, "arrival_time")
     imps = store_as_impressions(tables.load(spark, data_dir, "impression_store")).unionByName(imps)
     outcome_table = VersionedTable(spark, f"{root}/outcomes")
     version = outcome_table.write(attribute(imps, clicks, keep_choice=True))
@@ -180,8 +180,8 @@ def microbatch_attribution_replay(spark: SparkSession, data_dir: str, batch_ms:
     a second as-of lookup at that time.  No batch loop runs, so the job costs
     the same whatever the number of batches.
     """
-    imps = inputs.impressions(spark, data_dir).select("seq", *IMPRESSION_COLUMNS, "arrival_time")
-    clicks = inputs.clicks(spark, data_dir).select("seq", "request_id", "click_time", "arrival_time")
+    imps = inputs.impression_rows(spark, data_dir).select("seq", *IMPRESSION_COLUMNS, "arrival_time")
+    clicks = inputs.click_rows(spark, data_dir).select("seq", "request_id", "click_time", "arrival_time")
     first = nearest_impressions(imps, clicks, ["impression_time"])
     b0 = F.floor(F.col("arrival_time") / F.lit(batch_ms))
     bf = F.when(F.col("_before").isNotNull(), b0).otherwise(F.floor(F.col("_after")["arrival_time"] / F.lit(batch_ms)))
