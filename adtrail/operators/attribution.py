@@ -41,14 +41,18 @@ def store_as_impressions(store: DataFrame) -> DataFrame:
     )
 
 
-def choose(found: DataFrame, ttl_ms: int, now: int | None) -> DataFrame:
-    """Turn the before/after candidates into a chosen impression and status."""
+def choose(found: DataFrame, ttl_ms: int | Column, now: int | None) -> DataFrame:
+    """Turn the before/after candidates into a chosen impression and status.
+
+    ``ttl_ms`` is a number or a column (one TTL per row).
+    """
     before, after = F.col("_before"), F.col("_after")
-    in_time = after.isNotNull() & ((after["arrival_time"] - F.lit(ttl_ms)) < F.col("click_time"))
+    ttl = ttl_ms if isinstance(ttl_ms, Column) else F.lit(ttl_ms)
+    in_time = after.isNotNull() & ((after["arrival_time"] - ttl) < F.col("click_time"))
     chosen = F.when(before.isNotNull(), before).when(in_time, after)
     unresolved: Column = F.lit("expired")
     if now is not None:
-        unresolved = F.when(F.col("click_time") > F.lit(now - ttl_ms), F.lit("pending")).otherwise(
+        unresolved = F.when(F.col("click_time") > F.lit(now) - ttl, F.lit("pending")).otherwise(
             F.lit("expired")
         )
     status = (

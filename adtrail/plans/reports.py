@@ -266,10 +266,8 @@ def ttl_sensitivity(spark: SparkSession, data_dir: str, ttls: list[int] | None =
     ttls = ttls or TTL_STEPS_MS
     clicks = inputs.click_rows(spark, data_dir)
     found = nearest_impressions(inputs.impression_rows(spark, data_dir), clicks, IMPRESSION_PAYLOAD)
-    per_ttl = [choose(found, t, None).select(F.lit(t).cast("long").alias("ttl_ms"), "request_id", "status") for t in ttls]
-    rows = per_ttl[0]
-    for more in per_ttl[1:]:
-        rows = rows.unionByName(more)
+    per_ttl = found.withColumn("ttl_ms", F.explode(F.array(*[F.lit(t).cast("long") for t in ttls])))
+    rows = choose(per_ttl, F.col("ttl_ms"), None).select("ttl_ms", "request_id", "status")
     return rows.groupBy("ttl_ms").agg(
         F.count(F.when(F.col("status") == "attributed", 1)).alias("attributed"),
         F.count(F.when(F.col("status") == "invalid", 1)).alias("invalid"),
