@@ -41,7 +41,7 @@ def store_as_impressions(store: DataFrame) -> DataFrame:
     )
 
 
-def choose(found: DataFrame, ttl_ms: int | Column, now: int | None) -> DataFrame:
+def choose(found: DataFrame, ttl_ms: int | Column, now: int | Column | None) -> DataFrame:
     """Turn the before/after candidates into a chosen impression and status.
 
     ``ttl_ms`` is a number or a column (one TTL per row).
@@ -52,7 +52,8 @@ def choose(found: DataFrame, ttl_ms: int | Column, now: int | None) -> DataFrame
     chosen = F.when(before.isNotNull(), before).when(in_time, after)
     unresolved: Column = F.lit("expired")
     if now is not None:
-        unresolved = F.when(F.col("click_time") > F.lit(now) - ttl, F.lit("pending")).otherwise(
+        now_col = now if isinstance(now, Column) else F.lit(now)
+        unresolved = F.when(F.col("click_time") > now_col - ttl, F.lit("pending")).otherwise(
             F.lit("expired")
         )
     status = (
@@ -73,7 +74,7 @@ def attribute(
     impressions: DataFrame,
     clicks: DataFrame,
     ttl_ms: int = CLICK_TTL_MS,
-    now: int | None = None,
+    now: int | Column | None = None,
     slice_ms: int = ASOF_SLICE_MS,
     keep_choice: bool = False,
 ) -> DataFrame:
@@ -81,7 +82,9 @@ def attribute(
 
     ``impressions`` and ``clicks`` are accepted, de-duplicated deliveries.
     Extra click columns (besides seq, request_id, click_time, arrival_time)
-    are carried through.  With ``keep_choice`` the chosen impression's
+    are carried through.  ``now`` (a number or a scalar column) is the
+    moment of evaluation: only events that arrived by then count, and
+    unresolved clicks are pending until their TTL ends.  With ``keep_choice`` the chosen impression's
     ``impression_arrival`` and ``impression_seq`` are kept as well, and
     ``next_arrival``, the arrival of the first impression after the click.
     """

@@ -16,8 +16,8 @@ State lives in folders under ``state_root``, one sub-folder per batch id:
 
 * ``impressions/batch_id=N``: accepted impressions of batch N (the store's log);
 * ``store/version=N``: compacted store (latest per request) every few batches;
-* ``pending/batch_id=N``: clicks still pending after batch N, with the clock;
-* ``outcomes/batch_id=N``: outcomes that became final in batch N;
+* ``outcomes/batch_id=N``: outcomes that became final in batch N, and the
+  clicks still pending after it (status ``pending``), with the clock;
 * ``ads/batch_id=N``: ads (latest attributed click per request) of batch N;
 * ``drained/``: pending clicks expired at the end of input.
 
@@ -34,8 +34,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from adtrail import schemas
-from adtrail.functions.validation import accepted_clicks, accepted_impressions
-from adtrail.operators.attribution import ads_from_outcomes, attribute
+from adtrail.functions.validation import click_accepted, impression_accepted
+from adtrail.operators.attribution import attribute
 from adtrail.operators.latest import latest_per_key
 from adtrail.schemas import AD_COLUMNS, IMPRESSION_COLUMNS, OUTCOME_COLUMNS
 from adtrail.settings import CLICK_TTL_MS, MICRO_BATCH_MS
@@ -44,7 +44,10 @@ from adtrail.streaming.sources import clicks_of, impressions_of
 
 STORED_IMPRESSION = schemas.IMPRESSION_EVENT
 PENDING = T.StructType(schemas.CLICK_EVENT.fields + [T.StructField("clock", T.LongType())])
-OUTCOME_STATE = T.StructType(schemas.OUTCOME.fields + [T.StructField("impression_arrival", T.LongType())])
+OUTCOME_STATE = T.StructType(
+    schemas.OUTCOME.fields
+    + [T.StructField("impression_arrival", T.LongType()), T.StructField("clock", T.LongType())]
+)
 AD_STATE = T.StructType(
     schemas.AD_INDEX.fields + [T.StructField("arrival_time", T.LongType()), T.StructField("seq", T.LongType())]
 )
@@ -66,7 +69,6 @@ class StreamingAttribution:
         self.compact_every = compact_every
         self.impressions = BatchParts(spark, f"{self.root}/impressions", STORED_IMPRESSION)
         self.store = VersionedTable(spark, f"{self.root}/store", STORED_IMPRESSION)
-        self.pending = BatchParts(spark, f"{self.root}/pending", PENDING)
         self.outcome_parts = BatchParts(spark, f"{self.root}/outcomes", OUTCOME_STATE)
         self.ad_parts = BatchParts(spark, f"{self.root}/ads", AD_STATE)
 
@@ -86,10 +88,12 @@ class StreamingAttribution:
         return log
 
     def _pending_before(self, batch_id: int) -> DataFrame:
-        ids = [b for b in self.pending.batches() if b < batch_id]
+        """Clicks still pending after the last batch before ``batch_id``, with that batch's clock."""
+        ids = [b for b in self.outcome_parts.batches() if b < batch_id]
         if not ids:
             return self.spark.createDataFrame([], PENDING)
-        return self.pending.read(only=ids[-1])
+        last = self.outcome_parts.read(only=ids[-1])
+        return last.where(F.col("status") == "pending").select("seq", "request_id", "click_time", "arrival_time", "clock")
 
     # ------------------------------------------------------------ one batch
 
@@ -101,58 +105,50 @@ class StreamingAttribution:
             batch.unpersist()
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        imps = accepted_impressions(impressions_of(batch)).select(*[f.name for f in STORED_IMPRESSION.fields])
-        clicks = accepted_clicks(clicks_of(batch))
+        imps = impression_accepted(impressions_of(batch)).select(*STORED_IMPRESSION.fieldNames())
+        clicks = click_accepted(clicks_of(batch))
         pending = self._pending_before(batch_id)
 
-        prev_clock = pending.agg(F.max("clock")).collect()[0][0]
-        batch_clock = batch.agg(F.max("arrival_time")).collect()[0][0]
-        clocks = [c for c in (prev_clock, batch_clock) if c is not None]
-        now = max(clocks) if clocks else None
-
         # Store first: this batch's impressions become part of the log.
         self.impressions.write(imps, batch_id)
 
+        # The clock: latest arrival seen so far, a scalar evaluated in the plan.
+        now = (
+            batch.select("arrival_time")
+            .unionByName(pending.select(F.col("clock").alias("arrival_time")))
+            .agg(F.max("arrival_time"))
+            .scalar()
+        )
         waiting = clicks.unionByName(pending.drop("clock"))
         keys = waiting.select("request_id").distinct()
         stored = latest_per_key(
             self._stored_before(batch_id).join(keys, "request_id", "left_semi"),
             "request_id",
             ["arrival_time", "seq"],
-            [f.name for f in STORED_IMPRESSION.fields],
+            STORED_IMPRESSION.fieldNames(),
         )
-        candidates = stored.unionByName(imps.join(keys, "request_id", "left_semi"))
-        if now is None:
-            now = 0
+        candidates = stored.unionByName(self.impressions.read(only=batch_id).join(keys, "request_id", "left_semi"))
         decided = attribute(candidates, waiting, ttl_ms=self.ttl_ms, now=now, keep_choice=True)
-        decided = decided.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            final = decided.where(F.col("status") != "pending")
-            self.outcome_parts.write(final.select(*OUTCOME_STATE.fieldNames()), batch_id)
-            self.pending.write(
-                decided.where(F.col("status") == "pending").select(
-                    "seq", "request_id", "click_time", "arrival_time", F.lit(now).cast("long").alias("clock")
-                ),
-                batch_id,
-            )
-            ads = latest_per_key(
-                final.where(F.col("status") == "attributed"),
-                "request_id",
-                ["arrival_time", "seq"],
-                AD_COLUMNS + ["arrival_time", "seq"],
-            )
-            self.ad_parts.write(ads.select(*AD_STATE.fieldNames()), batch_id)
-        finally:
-            decided.unpersist()
+        # Final outcomes and still-pending clicks go out in one write.
+        self.outcome_parts.write(decided.withColumn("clock", now).select(*OUTCOME_STATE.fieldNames()), batch_id)
+
+        written = self.outcome_parts.read(only=batch_id)
+        ads = latest_per_key(
+            written.where(F.col("status") == "attributed"),
+            "request_id",
+            ["arrival_time", "seq"],
+            AD_COLUMNS + ["arrival_time", "seq"],
+        )
+        self.ad_parts.write(ads.select(*AD_STATE.fieldNames()), batch_id)
 
         if self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
             compacted = latest_per_key(
                 self._stored_before(batch_id + 1),
                 "request_id",
                 ["arrival_time", "seq"],
-                [f.name for f in STORED_IMPRESSION.fields],
+                STORED_IMPRESSION.fieldNames(),
             )
-            self.store.write(compacted.select(*[f.name for f in STORED_IMPRESSION.fields]), batch_id)
+            self.store.write(compacted.select(*STORED_IMPRESSION.fieldNames()), batch_id)
 
     # ------------------------------------------------------------ running
 
@@ -172,11 +168,14 @@ class StreamingAttribution:
             writer = writer.trigger(processingTime=f"{trigger_ms} milliseconds")
         return writer.start()
 
+    def pending_clicks(self) -> DataFrame:
+        """Clicks pending after the last batch so far."""
+        ids = self.outcome_parts.batches()
+        return self._pending_before(ids[-1] + 1) if ids else self.spark.createDataFrame([], PENDING)
+
     def drain(self) -> None:
         """End of input: every click still pending expires."""
-        ids = self.pending.batches()
-        last = self.pending.read(only=ids[-1]) if ids else self.spark.createDataFrame([], PENDING)
-        expired = last.select(
+        expired = self.pending_clicks().select(
             "seq",
             "request_id",
             "click_time",
@@ -185,6 +184,7 @@ class StreamingAttribution:
             F.lit("expired").alias("status"),
             F.lit(True).alias("waited"),
             F.lit(None).cast("long").alias("impression_arrival"),
+            "clock",
         )
         expired.write.mode("overwrite").parquet(f"{self.root}/drained")
 
@@ -192,15 +192,11 @@ class StreamingAttribution:
 
     def outcomes(self, with_choice: bool = False) -> DataFrame:
         """Every final outcome so far (after ``drain``, one per click)."""
-        out = self.outcome_parts.read()
+        out = self.outcome_parts.read().where(F.col("status") != "pending")
         if path_exists(self.spark, f"{self.root}/drained/_SUCCESS"):
             out = out.unionByName(self.spark.read.schema(OUTCOME_STATE).parquet(f"{self.root}/drained"))
         return out if with_choice else out.select(*OUTCOME_COLUMNS)
 
-    def pending_clicks(self) -> DataFrame:
-        ids = self.pending.batches()
-        return self.pending.read(only=ids[-1]) if ids else self.spark.createDataFrame([], PENDING)
-
     def ad_index(self) -> DataFrame:
         """One ad per request: the attributed click with the greatest (arrival_time, seq)."""
         return latest_per_key(self.ad_parts.read(), "request_id", ["arrival_time", "seq"], AD_COLUMNS)
