@@ -1,10 +1,10 @@
 """Click attribution: one outcome per click.
 
-The reference behaviour is a retry loop: a click is looked up in the
-impression store; if found it becomes an ad (or is dropped as invalid when
-dated before its impression); if not, it is retried until a time-to-live
-counted from its event time runs out.  Taking the retry interval to zero
-gives this exact rule over arrival times (``nearest_impressions`` supplies
+A live pipeline looks each click up in the impression store; if found it
+becomes an ad (or is dropped as invalid when dated before its impression);
+if not, it is retried until a time-to-live counted from its event time runs
+out.  Taking the retry interval to zero gives this exact rule over arrival
+times (``nearest_impressions`` supplies
 the two candidates):
 
 1. If an impression of the request arrived at or before the click, the last
