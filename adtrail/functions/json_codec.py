@@ -23,8 +23,6 @@ from adtrail.settings import MAX_LONG
 STRING_FIELDS = ["request_id", "ad_id", "ad_title", "app_id", "app_title"]
 IMPRESSION_KEYS = ["request_id", "ad_id", "ad_title", "advertiser_cost", "app_id", "app_title", "impression_time"]
 CLICK_KEYS = ["request_id", "click_time"]
-KIND_KEYS = {"impression": IMPRESSION_KEYS, "click": CLICK_KEYS}
-TIME_FIELD = {"impression": "impression_time", "click": "click_time"}
 
 _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
@@ -63,7 +61,18 @@ def decode_bodies(df: DataFrame, kind: str = "kind", body: str = "body", arrival
         (F.size(F.array_except(keys, F.coalesce(allowed, F.array().cast("array<string>")))) > 0).alias("_unknown"),
     )
     vv = F.col("_v")
-    types = {name: _type_of(vv, name) for name in WIRE_NAMES}
+    is_imp = k == "impression"
+    # Per-field variant types and parsed values as columns of their own, so
+    # each is computed once per row and shared by every rule below.
+    staged = staged.select(
+        "*",
+        *[_type_of(vv, name).alias(f"_t_{name}") for name in WIRE_NAMES],
+        F.try_variant_get(vv, f"$.{_wire('impression_time')}", "decimal(38,18)").alias("_d_impression_time"),
+        F.try_variant_get(vv, f"$.{_wire('click_time')}", "decimal(38,18)").alias("_d_click_time"),
+        F.try_variant_get(vv, f"$.{_wire('advertiser_cost')}", "double").alias("_cost"),
+        *[F.coalesce(F.try_variant_get(vv, f"$.{_wire(n)}", "string"), F.lit("")).alias(f"_s_{n}") for n in STRING_FIELDS],
+    )
+    types = {name: F.col(f"_t_{name}") for name in WIRE_NAMES}
 
     strings_ok = F.lit(True)
     for name in STRING_FIELDS:
@@ -72,7 +81,7 @@ def decode_bodies(df: DataFrame, kind: str = "kind", body: str = "body", arrival
 
     def whole_time(name: str) -> tuple[Column, Column]:
         t = types[name]
-        d = F.try_variant_get(vv, f"$.{_wire(name)}", "decimal(38,18)")
+        d = F.col(f"_d_{name}")
         numeric = (t == "STRING") | t.rlike(_NUMERIC)
         ok = _absent(t) | (
             numeric
@@ -87,37 +96,37 @@ def decode_bodies(df: DataFrame, kind: str = "kind", body: str = "body", arrival
     imp_time_ok, imp_time = whole_time("impression_time")
     click_time_ok, click_time = whole_time("click_time")
     cost_t = types["advertiser_cost"]
-    cost = F.try_variant_get(vv, f"$.{_wire('advertiser_cost')}", "double")
+    cost = F.col("_cost")
     cost_ok = _absent(cost_t) | ((cost_t.rlike(_NUMERIC) | (cost_t == "STRING")) & cost.isNotNull())
 
-    is_imp = k == "impression"
     values_ok = strings_ok & F.when(is_imp, imp_time_ok & cost_ok).otherwise(click_time_ok)
-    request_id = F.coalesce(F.try_variant_get(vv, f"$.{_wire('request_id')}", "string"), F.lit(""))
-    event_time = F.when(is_imp, imp_time).otherwise(click_time)
+    request_id = F.col("_s_request_id")
+    staged = staged.select(
+        "*",
+        values_ok.alias("_values_ok"),
+        F.when(is_imp, imp_time).otherwise(click_time).alias("_event_time"),
+    )
 
     status = (
         F.when(~F.col("_object"), F.lit("malformed"))
         .when(F.col("_unknown"), F.lit("unknown_field"))
-        .when(~values_ok, F.lit("bad_value"))
+        .when(~F.col("_values_ok"), F.lit("bad_value"))
         .when(request_id == "", F.lit("empty_key"))
-        .when(event_time > F.col(arrival), F.lit("future"))
+        .when(F.col("_event_time") > F.col(arrival), F.lit("future"))
         .otherwise(F.lit("accepted"))
     )
     staged = staged.withColumn("status", status)
     typed = F.col("status").isin("accepted", "future")
 
-    def text(name: str) -> Column:
-        return F.coalesce(F.try_variant_get(vv, f"$.{_wire(name)}", "string"), F.lit(""))
-
     out = {
         "request_id": F.when(typed, request_id),
-        "ad_id": F.when(typed & is_imp, text("ad_id")),
-        "ad_title": F.when(typed & is_imp, text("ad_title")),
+        "ad_id": F.when(typed & is_imp, F.col("_s_ad_id")),
+        "ad_title": F.when(typed & is_imp, F.col("_s_ad_title")),
         "advertiser_cost": F.when(typed & is_imp, F.when(_absent(cost_t), F.lit(0.0)).otherwise(cost)),
-        "app_id": F.when(typed & is_imp, text("app_id")),
-        "app_title": F.when(typed & is_imp, text("app_title")),
-        "impression_time": F.when(typed & is_imp, imp_time),
-        "click_time": F.when(typed & ~is_imp, click_time),
+        "app_id": F.when(typed & is_imp, F.col("_s_app_id")),
+        "app_title": F.when(typed & is_imp, F.col("_s_app_title")),
+        "impression_time": F.when(typed & is_imp, F.col("_event_time")),
+        "click_time": F.when(typed & ~is_imp, F.col("_event_time")),
     }
     return staged.select(*df.columns, "status", *[c.alias(n) for n, c in out.items()])
 
