@@ -18,7 +18,8 @@ State lives in folders under ``state_root``, one sub-folder per batch id:
 * ``store/version=N``: compacted store (latest per request) every few batches;
 * ``outcomes/batch_id=N``: outcomes that became final in batch N, and the
   clicks still pending after it (status ``pending``), with the clock;
-* ``ads/batch_id=N``: ads (latest attributed click per request) of batch N;
+* ``ads/batch_id=N``: ads written by batch N (its attributed clicks); the
+  index is the latest per request over all batches;
 * ``drained/``: pending clicks expired at the end of input.
 
 Batch N reads only state of batches before N and writes only its own
@@ -132,14 +133,10 @@ class StreamingAttribution:
         # Final outcomes and still-pending clicks go out in one write.
         self.outcome_parts.write(decided.withColumn("clock", now).select(*OUTCOME_STATE.fieldNames()), batch_id)
 
+        # The batch's attributed clicks are the ad index's new writes; the
+        # index resolves the latest per request when read.
         written = self.outcome_parts.read(only=batch_id)
-        ads = latest_per_key(
-            written.where(F.col("status") == "attributed"),
-            "request_id",
-            ["arrival_time", "seq"],
-            AD_COLUMNS + ["arrival_time", "seq"],
-        )
-        self.ad_parts.write(ads.select(*AD_STATE.fieldNames()), batch_id)
+        self.ad_parts.write(written.where(F.col("status") == "attributed").select(*AD_STATE.fieldNames()), batch_id)
 
         if self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
             compacted = latest_per_key(
