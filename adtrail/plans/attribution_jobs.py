@@ -228,7 +228,8 @@ WHERE c.arrival_time <= now.now
 def scan_impression_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored impressions for the request ids that clicks carry."""
     store = tables.load(spark, data_dir, "impression_store")
-    keys = tables.click_events(spark, data_dir).select("request_id")
+    # Distinct keys first: a request id clicked very often is one row per map task.
+    keys = tables.click_events(spark, data_dir).select("request_id").distinct()
     return store.join(keys, "request_id", "left_semi")
 
 

@@ -640,3 +640,52 @@ SELECT * FROM (
            lambda x: x IS NOT NULL)) AS differs
   FROM ad_index a JOIN impression_store s ON s.request_id = a.request_id)
 WHERE len(differs) > 0"""
+
+
+# ---------------------------------------------------------------- streaming state sizing
+
+
+def pending_backlog_by_hour(spark: SparkSession, data_dir: str, ttl_ms: int = CLICK_TTL_MS) -> DataFrame:
+    """Clicks a live job holds while they wait for their impression, per UTC hour.
+
+    A click waits from its arrival until its impression arrives (attributed
+    or invalid after waiting) or until ``click_time + ttl`` (expired).  A
+    click counts in every hour its wait overlaps; a wait is at most the TTL
+    long, so each click spans one or two hours.
+    """
+    out = outcomes(spark, data_dir, ttl_ms=ttl_ms, keep_choice=True)
+    until = F.when(F.col("status") == "expired", F.col("click_time") + F.lit(ttl_ms)).otherwise(
+        F.col("impression_arrival")
+    )
+    waits = out.where(F.col("waited")).select(
+        "seq", "arrival_time", until.alias("_until"), F.col("status")
+    ).where(F.col("_until") > F.col("arrival_time"))
+    hours = F.transform(
+        F.sequence(F.floor(F.col("arrival_time") / F.lit(HOUR_MS)), F.floor((F.col("_until") - F.lit(1)) / F.lit(HOUR_MS))),
+        lambda h: (h * F.lit(HOUR_MS)).cast("long"),
+    )
+    per_hour = waits.select(
+        F.explode(hours).alias("hour_start"),
+        "status",
+        (F.col("_until") - F.col("arrival_time")).alias("_wait"),
+    )
+    return per_hour.groupBy("hour_start").agg(
+        F.count(F.lit(1)).alias("waiting_clicks"),
+        F.count(F.when(F.col("status") == "expired", 1)).alias("expiring"),
+        F.max("_wait").alias("max_wait_ms"),
+    )
+
+
+PENDING_BACKLOG_BY_HOUR_SQL = (
+    outcomes_sql()
+    + """,
+w AS (SELECT seq, arrival_time, status,
+             CASE WHEN status = 'expired' THEN click_time + 300000 ELSE impression_arrival END AS until
+      FROM outcomes WHERE waited),
+h AS (SELECT w.*, hs * 3600000 AS hour_start
+      FROM w, range(arrival_time // 3600000, (until - 1) // 3600000 + 1) t(hs)
+      WHERE until > arrival_time)
+SELECT hour_start, count(*) AS waiting_clicks, count(CASE WHEN status = 'expired' THEN 1 END) AS expiring,
+       max(until - arrival_time) AS max_wait_ms
+FROM h GROUP BY hour_start"""
+)
