@@ -29,16 +29,3 @@ def latest_per_key(
     best = df.groupBy(*keys).agg(F.max(F.struct(*fields)).alias("_best"))
     return best.select(*keys, *[F.col("_best")[v].alias(v) for v in values])
 
-
-def first_per_key(
-    df: DataFrame,
-    key: str | Sequence[str],
-    order: Sequence[str],
-    values: Sequence[str],
-) -> DataFrame:
-    """One row per ``key`` holding ``values`` of the row with the least ``order``."""
-    keys = [key] if isinstance(key, str) else list(key)
-    values = [v for v in values if v not in keys]
-    fields = list(order) + [v for v in values if v not in order]
-    best = df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_best"))
-    return best.select(*keys, *[F.col("_best")[v].alias(v) for v in values])

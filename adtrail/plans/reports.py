@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adtrail.operators.asof import nearest_impressions
-from adtrail.operators.attribution import ads_from_outcomes, choose
-from adtrail.operators.latest import latest_per_key
+from adtrail.operators.attribution import choose
 from adtrail.operators.quantiles import exact_percentiles
 from adtrail.operators.sketches import heavy_hitters
 from adtrail.plans import inputs
