@@ -12,7 +12,8 @@ def build_session(master: str | None = None, app_name: str = "adtrail", **conf:
     """A session with the settings every job here assumes.
 
     UTC session time zone (days and hours are UTC), adaptive query execution
-    with skew-join splitting, and no web UI.  Extra ``conf`` entries override.
+    with skew-join splitting, RocksDB for streaming state, and no web UI.
+    Extra ``conf`` entries override.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -25,6 +26,10 @@ def build_session(master: str | None = None, app_name: str = "adtrail", **conf:
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Streaming state (the keyed impression store) on local disk, not the heap.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
     }
     settings.update(conf)
     for key, value in settings.items():

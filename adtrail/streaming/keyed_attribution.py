@@ -1,0 +1,232 @@
+"""Streaming attribution with the impression store kept in Spark's state store.
+
+``StreamingAttribution`` looks stored impressions up in Parquet tables,
+which reads the store on every micro-batch.  Here the store lives in the
+streaming query's keyed state instead: events are grouped by request id and
+a stateful function (``applyInPandasWithState``) keeps, per request id,
+
+* the latest impression (greatest ``(arrival_time, seq)``), never expired, and
+* the clicks still waiting for an impression, each with its deadline
+  ``click_time + ttl``.
+
+State is partitioned by request id across the cluster (the RocksDB provider
+keeps large state on local disk, checkpointed with the query), so a batch
+touches only the keys it carries.  The watermark is the latest arrival seen
+(delay 0): a waiting click whose deadline the watermark has passed can no
+longer find an impression, so an event-time timeout expires it.  Inside a
+key, events are applied in arrival order with the backfill's tie rules, so
+the outcomes equal the backfill's for a feed in arrival order.  At the end
+of the input a closing event (``closing_event``) moves the watermark past
+every deadline.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from adtrail import schemas
+from adtrail.settings import CLICK_TTL_MS, MICRO_BATCH_MS
+from adtrail.sources.stores import BatchParts
+from adtrail.streaming.sources import EVENT_FEED, EVENT_FEED_COLUMNS
+
+# Request id of the closing event, which no real request carries.
+END_OF_INPUT = "\u0000end-of-input"
+
+PAYLOAD = schemas.IMPRESSION_PAYLOAD
+
+STATE = T.StructType(
+    [
+        T.StructField("has_imp", T.BooleanType()),
+        T.StructField("imp_arrival", T.LongType()),
+        T.StructField("imp_seq", T.LongType()),
+        *[T.StructField(f"imp_{c}", schemas.IMPRESSION_EVENT[c].dataType) for c in PAYLOAD],
+        T.StructField("wait_seq", T.ArrayType(T.LongType())),
+        T.StructField("wait_click_time", T.ArrayType(T.LongType())),
+        T.StructField("wait_arrival", T.ArrayType(T.LongType())),
+    ]
+)
+
+OUTPUT = T.StructType(
+    [
+        T.StructField("record", T.StringType()),
+        *schemas.OUTCOME.fields,
+        T.StructField("impression_arrival", T.LongType()),
+        T.StructField("impression_seq", T.LongType()),
+    ]
+)
+
+
+def closing_event(spark: SparkSession, arrival_time: int) -> DataFrame:
+    """A click of the reserved request id at ``arrival_time``; it closes the input."""
+    return spark.createDataFrame(
+        [("click", -1, END_OF_INPUT, None, None, None, None, None, None, arrival_time, arrival_time)], EVENT_FEED
+    )
+
+
+def _outcome(request_id, click, imp, status, waited):
+    """One output row: click (seq, click_time, arrival) and the chosen impression or None."""
+    seq, click_time, arrival = click
+    row = {"record": "outcome", "seq": seq, "request_id": request_id, "click_time": click_time, "arrival_time": arrival}
+    for c in PAYLOAD:
+        row[c] = imp[c] if imp is not None else None
+    row["status"] = status
+    row["waited"] = waited
+    row["impression_arrival"] = imp["arrival"] if imp is not None else None
+    row["impression_seq"] = imp["seq"] if imp is not None else None
+    return row
+
+
+def _status(click_time, imp) -> str:
+    return "invalid" if click_time < imp["impression_time"] else "attributed"
+
+
+def make_state_function(ttl_ms: int):
+    """The per-request-id state machine, for ``applyInPandasWithState``."""
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        (request_id,) = key
+        if state.exists:
+            s = state.get
+            imp = None
+            if s[0]:
+                imp = {"arrival": s[1], "seq": s[2], **{c: s[3 + i] for i, c in enumerate(PAYLOAD)}}
+            waiting = list(zip(s[3 + len(PAYLOAD)], s[4 + len(PAYLOAD)], s[5 + len(PAYLOAD)]))
+        else:
+            imp, waiting = None, []
+        out = []
+
+        if not state.hasTimedOut:
+            events = pd.concat(list(batches), ignore_index=True).drop_duplicates(["kind", "seq"])
+            events = events.sort_values(["arrival_time", "seq"], kind="stable")
+            for arrival, group in events.groupby("arrival_time", sort=True):
+                imps = group[group["kind"] == "impression"]
+                if len(imps):
+                    top = imps.loc[imps["seq"].idxmax()]
+                    candidate = {"arrival": int(arrival), "seq": int(top["seq"]), **{c: top[c] for c in PAYLOAD}}
+                    candidate["impression_time"] = int(candidate["impression_time"])
+                    # This is the first impression after every waiting click:
+                    # each is attributed (or invalid) if it is in time, else expired.
+                    for w in waiting:
+                        if arrival < w[1] + ttl_ms:
+                            out.append(_outcome(request_id, w, candidate, _status(w[1], candidate), True))
+                        else:
+                            out.append(_outcome(request_id, w, None, "expired", True))
+                    waiting = []
+                    if imp is None or (candidate["arrival"], candidate["seq"]) > (imp["arrival"], imp["seq"]):
+                        imp = candidate
+                for c in group[group["kind"] == "click"].itertuples(index=False):
+                    click = (int(c.seq), int(c.click_time), int(c.arrival_time))
+                    if imp is not None:
+                        out.append(_outcome(request_id, click, imp, _status(click[1], imp), False))
+                    else:
+                        waiting.append(click)
+
+        # The watermark is the latest arrival seen: a deadline it has passed is final.
+        watermark = state.getCurrentWatermarkMs()
+        still = []
+        for w in waiting:
+            if w[1] + ttl_ms <= watermark:
+                out.append(_outcome(request_id, w, None, "expired", True))
+            else:
+                still.append(w)
+        waiting = still
+
+        if request_id == END_OF_INPUT:
+            state.remove()
+        else:
+            state.update(
+                (
+                    imp is not None,
+                    imp["arrival"] if imp else None,
+                    imp["seq"] if imp else None,
+                    *[imp[c] if imp else None for c in PAYLOAD],
+                    [w[0] for w in waiting],
+                    [w[1] for w in waiting],
+                    [w[2] for w in waiting],
+                )
+            )
+            if waiting:
+                state.setTimeoutTimestamp(max(min(w[1] for w in waiting) + ttl_ms, watermark + 1))
+        if out:
+            frame = pd.DataFrame(out)
+            frame = frame[frame["request_id"] != END_OF_INPUT]
+            if len(frame):
+                yield frame[[f.name for f in OUTPUT.fields]]
+
+    return step
+
+
+def keyed_outcomes(feed: DataFrame, ttl_ms: int = CLICK_TTL_MS) -> DataFrame:
+    """Streaming outcomes of a mixed event feed (accepted events only are used)."""
+    event_time = F.when(F.col("kind") == "impression", F.col("impression_time")).otherwise(F.col("click_time"))
+    accepted = feed.where(
+        F.col("kind").isin("impression", "click")
+        & F.col("request_id").isNotNull()
+        & (F.col("request_id") != "")
+        & (event_time >= 0)
+        & (event_time <= F.col("arrival_time"))
+    )
+    events = accepted.select(*EVENT_FEED_COLUMNS).withColumn("_arrival_ts", F.timestamp_millis("arrival_time"))
+    return (
+        events.withWatermark("_arrival_ts", "0 seconds")
+        .groupBy("request_id")
+        .applyInPandasWithState(
+            make_state_function(ttl_ms), OUTPUT, STATE, "append", GroupStateTimeout.EventTimeTimeout
+        )
+    )
+
+
+OUTCOME_SINK = T.StructType(schemas.OUTCOME.fields + [T.StructField("impression_arrival", T.LongType())])
+AD_SINK = T.StructType(
+    schemas.AD_INDEX.fields + [T.StructField("arrival_time", T.LongType()), T.StructField("seq", T.LongType())]
+)
+
+
+class KeyedAttribution:
+    """Runs the keyed attribution and writes, per batch id, its outcomes and its new ads."""
+
+    def __init__(self, spark: SparkSession, root: str, ttl_ms: int = CLICK_TTL_MS):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.ttl_ms = ttl_ms
+        self.outcome_parts = BatchParts(spark, f"{self.root}/outcomes", OUTCOME_SINK)
+        self.ad_parts = BatchParts(spark, f"{self.root}/ads", AD_SINK)
+
+    def _write(self, batch: DataFrame, batch_id: int) -> None:
+        self.outcome_parts.write(batch.select(*OUTCOME_SINK.fieldNames()), batch_id)
+        written = self.outcome_parts.read(only=batch_id)
+        self.ad_parts.write(written.where(F.col("status") == "attributed").select(*AD_SINK.fieldNames()), batch_id)
+
+    def start(
+        self, feed: DataFrame, checkpoint: str, trigger_ms: int = MICRO_BATCH_MS, available_now: bool = False
+    ) -> StreamingQuery:
+        writer = (
+            keyed_outcomes(feed, self.ttl_ms)
+            .writeStream.queryName("keyed_attribution")
+            .outputMode("append")
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(self._write)
+        )
+        if available_now:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{trigger_ms} milliseconds")
+        return writer.start()
+
+    def outcomes(self) -> DataFrame:
+        return self.outcome_parts.read().select(*schemas.OUTCOME_COLUMNS)
+
+    def ad_index(self) -> DataFrame:
+        from adtrail.operators.latest import latest_per_key
+
+        return latest_per_key(self.ad_parts.read(), "request_id", ["arrival_time", "seq"], schemas.AD_COLUMNS)
+
+    def audit(self) -> DataFrame:
+        return self.outcomes().groupBy("status", "waited").agg(F.count(F.lit(1)).alias("clicks"))
