@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,99 +71,157 @@ def closing_event(spark: SparkSession, arrival_time: int) -> DataFrame:
     )
 
 
-def _outcome(request_id, click, imp, status, waited):
-    """One output row: click (seq, click_time, arrival) and the chosen impression or None."""
-    seq, click_time, arrival = click
-    row = {"record": "outcome", "seq": seq, "request_id": request_id, "click_time": click_time, "arrival_time": arrival}
-    for c in PAYLOAD:
-        row[c] = imp[c] if imp is not None else None
-    row["status"] = status
-    row["waited"] = waited
-    row["impression_arrival"] = imp["arrival"] if imp is not None else None
-    row["impression_seq"] = imp["seq"] if imp is not None else None
-    return row
-
-
-def _status(click_time, imp) -> str:
-    return "invalid" if click_time < imp["impression_time"] else "attributed"
+def _outcomes(request_id: str, clicks: pd.DataFrame, imps: pd.DataFrame | None, waited: bool) -> pd.DataFrame:
+    """Outcome rows for ``clicks`` (seq, click_time, arrival_time) matched row by row to ``imps``.
+
+    ``imps`` has one row per click (arrival, seq and the impression columns,
+    all null where no impression was chosen), or is None for expiries.
+    """
+    n = len(clicks)
+    out = pd.DataFrame(
+        {
+            "record": "outcome",
+            "seq": clicks["seq"].to_numpy(),
+            "request_id": request_id,
+            "click_time": clicks["click_time"].to_numpy(),
+            "arrival_time": clicks["arrival_time"].to_numpy(),
+        }
+    )
+    if imps is None:
+        for c in PAYLOAD:
+            out[c] = None
+        out["status"] = "expired"
+        out["impression_arrival"] = None
+        out["impression_seq"] = None
+    else:
+        for c in PAYLOAD:
+            out[c] = imps[c].to_numpy()
+        invalid = out["click_time"].to_numpy() < imps["impression_time"].to_numpy()
+        out["status"] = np.where(invalid, "invalid", "attributed")
+        out["impression_arrival"] = imps["arrival"].to_numpy()
+        out["impression_seq"] = imps["seq"].to_numpy()
+    out["waited"] = np.full(n, waited)
+    return out
 
 
 def make_state_function(ttl_ms: int):
-    """The per-request-id state machine, for ``applyInPandasWithState``."""
+    """The per-request-id state machine, for ``applyInPandasWithState``.
+
+    Vectorised: per batch, the impressions reduce to one representative per
+    arrival time (the greatest seq); a click's last impression at or before it
+    and its first impression after it are then found by binary search over
+    those arrival times, so a request id with many events in one batch costs
+    array operations, not a Python loop.
+    """
+    imp_columns = ["arrival", "seq", *PAYLOAD]
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         (request_id,) = key
+        latest = None
+        waiting = pd.DataFrame({"seq": [], "click_time": [], "arrival_time": []}, dtype="int64")
         if state.exists:
             s = state.get
-            imp = None
             if s[0]:
-                imp = {"arrival": s[1], "seq": s[2], **{c: s[3 + i] for i, c in enumerate(PAYLOAD)}}
-            waiting = list(zip(s[3 + len(PAYLOAD)], s[4 + len(PAYLOAD)], s[5 + len(PAYLOAD)]))
-        else:
-            imp, waiting = None, []
-        out = []
+                latest = dict(zip(imp_columns, s[1 : 3 + len(PAYLOAD)]))
+            waiting = pd.DataFrame(
+                {"seq": s[3 + len(PAYLOAD)], "click_time": s[4 + len(PAYLOAD)], "arrival_time": s[5 + len(PAYLOAD)]},
+                dtype="int64",
+            )
+        parts = []
 
         if not state.hasTimedOut:
             events = pd.concat(list(batches), ignore_index=True).drop_duplicates(["kind", "seq"])
-            events = events.sort_values(["arrival_time", "seq"], kind="stable")
-            for arrival, group in events.groupby("arrival_time", sort=True):
-                imps = group[group["kind"] == "impression"]
-                if len(imps):
-                    top = imps.loc[imps["seq"].idxmax()]
-                    candidate = {"arrival": int(arrival), "seq": int(top["seq"]), **{c: top[c] for c in PAYLOAD}}
-                    candidate["impression_time"] = int(candidate["impression_time"])
-                    # This is the first impression after every waiting click:
-                    # each is attributed (or invalid) if it is in time, else expired.
-                    for w in waiting:
-                        if arrival < w[1] + ttl_ms:
-                            out.append(_outcome(request_id, w, candidate, _status(w[1], candidate), True))
-                        else:
-                            out.append(_outcome(request_id, w, None, "expired", True))
-                    waiting = []
-                    if imp is None or (candidate["arrival"], candidate["seq"]) > (imp["arrival"], imp["seq"]):
-                        imp = candidate
-                for c in group[group["kind"] == "click"].itertuples(index=False):
-                    click = (int(c.seq), int(c.click_time), int(c.arrival_time))
-                    if imp is not None:
-                        out.append(_outcome(request_id, click, imp, _status(click[1], imp), False))
-                    else:
-                        waiting.append(click)
+            imps = events[events["kind"] == "impression"]
+            clicks = events[events["kind"] == "click"][["seq", "click_time", "arrival_time"]].astype("int64")
+            clicks = clicks.sort_values(["arrival_time", "seq"]).reset_index(drop=True)
+            if len(imps):
+                # One representative per arrival time: the greatest seq.
+                reps = (
+                    imps.sort_values(["arrival_time", "seq"])
+                    .drop_duplicates("arrival_time", keep="last")
+                    .rename(columns={"arrival_time": "arrival"})[imp_columns]
+                    .reset_index(drop=True)
+                )
+                reps["arrival"] = reps["arrival"].astype("int64")
+                reps["seq"] = reps["seq"].astype("int64")
+                reps["impression_time"] = reps["impression_time"].astype("int64")
+                # Waiting clicks arrived in earlier batches: the batch's first
+                # impression is the first one after each of them.
+                if len(waiting):
+                    first = reps.iloc[[0] * len(waiting)].reset_index(drop=True)
+                    in_time = first["arrival"].to_numpy() < waiting["click_time"].to_numpy() + ttl_ms
+                    parts.append(_outcomes(request_id, waiting[in_time].reset_index(drop=True), first[in_time].reset_index(drop=True), True))
+                    parts.append(_outcomes(request_id, waiting[~in_time].reset_index(drop=True), None, True))
+                    waiting = waiting.iloc[0:0]
+                arrivals = reps["arrival"].to_numpy()
+                at_or_before = np.searchsorted(arrivals, clicks["arrival_time"].to_numpy(), side="right") - 1
+            else:
+                reps = None
+                at_or_before = np.full(len(clicks), -1)
+            if len(clicks):
+                from_batch = at_or_before >= 0
+                if from_batch.any():
+                    chosen = reps.iloc[at_or_before[from_batch]].reset_index(drop=True)
+                    parts.append(_outcomes(request_id, clicks[from_batch].reset_index(drop=True), chosen, False))
+                rest = clicks[~from_batch].reset_index(drop=True)
+                if len(rest) and latest is not None:
+                    chosen = pd.DataFrame([latest] * len(rest))
+                    parts.append(_outcomes(request_id, rest, chosen, False))
+                elif len(rest):
+                    # No impression yet: the first one arriving after the click, if in time.
+                    nxt = at_or_before[~from_batch] + 1
+                    has_next = nxt < (len(reps) if reps is not None else 0)
+                    if has_next.any():
+                        after = reps.iloc[nxt[has_next]].reset_index(drop=True)
+                        cand = rest[has_next].reset_index(drop=True)
+                        in_time = after["arrival"].to_numpy() < cand["click_time"].to_numpy() + ttl_ms
+                        parts.append(_outcomes(request_id, cand[in_time].reset_index(drop=True), after[in_time].reset_index(drop=True), True))
+                        parts.append(_outcomes(request_id, cand[~in_time].reset_index(drop=True), None, True))
+                    waiting = pd.concat([waiting, rest[~has_next]], ignore_index=True)
+            if reps is not None:
+                top = reps.iloc[-1].to_dict()
+                if latest is None or (top["arrival"], top["seq"]) > (latest["arrival"], latest["seq"]):
+                    latest = top
 
         # The watermark is the latest arrival seen: a deadline it has passed is final.
         watermark = state.getCurrentWatermarkMs()
-        still = []
-        for w in waiting:
-            if w[1] + ttl_ms <= watermark:
-                out.append(_outcome(request_id, w, None, "expired", True))
-            else:
-                still.append(w)
-        waiting = still
+        over = waiting["click_time"].to_numpy() + ttl_ms <= watermark
+        if over.any():
+            parts.append(_outcomes(request_id, waiting[over].reset_index(drop=True), None, True))
+        waiting = waiting[~over]
 
         if request_id == END_OF_INPUT:
             state.remove()
         else:
             state.update(
                 (
-                    imp is not None,
-                    imp["arrival"] if imp else None,
-                    imp["seq"] if imp else None,
-                    *[imp[c] if imp else None for c in PAYLOAD],
-                    [w[0] for w in waiting],
-                    [w[1] for w in waiting],
-                    [w[2] for w in waiting],
+                    latest is not None,
+                    *[(_plain(latest[c]) if latest is not None else None) for c in imp_columns],
+                    [int(v) for v in waiting["seq"]],
+                    [int(v) for v in waiting["click_time"]],
+                    [int(v) for v in waiting["arrival_time"]],
                 )
             )
-            if waiting:
-                state.setTimeoutTimestamp(max(min(w[1] for w in waiting) + ttl_ms, watermark + 1))
-        if out:
-            frame = pd.DataFrame(out)
-            frame = frame[frame["request_id"] != END_OF_INPUT]
-            if len(frame):
-                yield frame[[f.name for f in OUTPUT.fields]]
+            if len(waiting):
+                state.setTimeoutTimestamp(max(int(waiting["click_time"].min()) + ttl_ms, watermark + 1))
+        parts = [p for p in parts if len(p)]
+        if parts and request_id != END_OF_INPUT:
+            yield pd.concat(parts, ignore_index=True)[[f.name for f in OUTPUT.fields]]
 
     return step
 
 
+def _plain(value):
+    """A state value as a plain Python scalar (None for missing)."""
+    if value is None:
+        return None
+    if isinstance(value, float) and value != value:
+        return None
+    if hasattr(value, "item"):
+        return value.item()
+    return value
+
+
 def keyed_outcomes(feed: DataFrame, ttl_ms: int = CLICK_TTL_MS) -> DataFrame:
     """Streaming outcomes of a mixed event feed (accepted events only are used)."""
     event_time = F.when(F.col("kind") == "impression", F.col("impression_time")).otherwise(F.col("click_time"))

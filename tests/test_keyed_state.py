@@ -1,0 +1,136 @@
+"""The keyed streaming state function, driven batch by batch without Spark.
+
+Events are random and made up for the test; a small stand-in for Spark's
+group state holds the state between calls, and the watermark after each
+batch is the latest arrival seen so far, as in the streaming query.
+"""
+
+from __future__ import annotations
+
+import random
+import time
+
+import pandas as pd
+
+from adtrail.streaming.keyed_attribution import make_state_function
+from adtrail.streaming.sources import EVENT_FEED_COLUMNS
+from tests.test_attribution_property import brute_force
+
+TTL = 50
+
+
+class FakeState:
+    def __init__(self):
+        self.value = None
+        self.watermark = 0
+        self.timed_out = False
+        self.timeout = None
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    @property
+    def hasTimedOut(self):
+        return self.timed_out
+
+    def update(self, value):
+        self.value = value
+
+    def remove(self):
+        self.value = None
+
+    def getCurrentWatermarkMs(self):
+        return self.watermark
+
+    def setTimeoutTimestamp(self, ts):
+        self.timeout = ts
+
+
+def run(events, cuts, ttl=TTL):
+    """Feed one request id's events in arrival order, cut into batches at ``cuts``."""
+    step = make_state_function(ttl)
+    state = FakeState()
+    out = []
+    events = sorted(events, key=lambda e: e["arrival_time"])
+    bounds = [0, *cuts, len(events)]
+    seen = 0
+    for lo, hi in zip(bounds, bounds[1:]):
+        batch = events[lo:hi]
+        if batch:
+            frame = pd.DataFrame(batch, columns=EVENT_FEED_COLUMNS)
+            state.timed_out = False
+            out += list(step(("k",), iter([frame]), state))
+            seen = max(seen, max(e["arrival_time"] for e in batch))
+        state.watermark = seen
+        if state.timeout is not None and state.watermark > state.timeout:
+            state.timed_out = True
+            out += list(step(("k",), iter([]), state))
+            state.timeout = None
+    # Closing: the watermark passes every deadline.
+    state.watermark = 10**12
+    state.timed_out = True
+    out += list(step(("k",), iter([]), state))
+    return pd.concat(out, ignore_index=True) if out else pd.DataFrame(columns=["seq"])
+
+
+def make_events(rng, n_imps, n_clicks):
+    imps = []
+    for i in range(n_imps):
+        a = rng.randrange(0, 400)
+        imps.append((i, "k", max(0, a - rng.randrange(0, 60)), a))
+    clicks = []
+    for i in range(n_clicks):
+        a = rng.randrange(0, 400)
+        clicks.append((1000 + i, "k", max(0, a - rng.randrange(0, 60)), a))
+    rows = [
+        {"kind": "impression", "seq": s, "request_id": r, "ad_id": f"ad{s}", "ad_title": None, "advertiser_cost": 1.0,
+         "app_id": "app", "app_title": None, "impression_time": t, "click_time": None, "arrival_time": a}
+        for s, r, t, a in imps
+    ] + [
+        {"kind": "click", "seq": s, "request_id": r, "ad_id": None, "ad_title": None, "advertiser_cost": None,
+         "app_id": None, "app_title": None, "impression_time": None, "click_time": t, "arrival_time": a}
+        for s, r, t, a in clicks
+    ]
+    return imps, clicks, rows
+
+
+def test_state_function_matches_rule_for_any_batching():
+    rng = random.Random(11)
+    for _ in range(60):
+        imps, clicks, rows = make_events(rng, rng.randrange(0, 12), rng.randrange(0, 12))
+        rows.sort(key=lambda e: e["arrival_time"])
+        # Cut only between different arrival times, as replay files do.
+        candidates = [i for i in range(1, len(rows)) if rows[i]["arrival_time"] != rows[i - 1]["arrival_time"]]
+        cuts = sorted(rng.sample(candidates, min(len(candidates), rng.randrange(0, 5))))
+        got = run(rows, cuts)
+        expected = brute_force(imps, clicks, TTL)
+        assert len(got) == len(expected)
+        for r in got.itertuples():
+            seq = None if pd.isna(r.impression_seq) else int(r.impression_seq)
+            assert (r.status, bool(r.waited), seq) == expected[r.seq]
+
+
+def test_hot_request_id_batch_is_vectorised():
+    rng = random.Random(3)
+    n = 200_000
+    rows = []
+    for i in range(n):
+        a = rng.randrange(0, 3_000)
+        if i % 3:
+            rows.append({"kind": "click", "seq": i, "request_id": "k", "ad_id": None, "ad_title": None,
+                         "advertiser_cost": None, "app_id": None, "app_title": None, "impression_time": None,
+                         "click_time": a, "arrival_time": a})
+        else:
+            rows.append({"kind": "impression", "seq": i, "request_id": "k", "ad_id": "ad", "ad_title": "t",
+                         "advertiser_cost": 1.0, "app_id": "app", "app_title": "A", "impression_time": a,
+                         "click_time": None, "arrival_time": a})
+    frame = pd.DataFrame(rows, columns=EVENT_FEED_COLUMNS)
+    start = time.time()
+    out = list(make_state_function(300_000)(("k",), iter([frame]), FakeState()))
+    assert time.time() - start < 20
+    assert sum(len(o) for o in out) > 0
