@@ -24,6 +24,11 @@ State lives in folders under ``state_root``, one sub-folder per batch id:
 
 Batch N reads only state of batches before N and writes only its own
 folders, so replaying a batch (after a failure or restart) changes nothing.
+
+Each batch reads the store (a compacted version plus the log since), semi-
+joined to the batch's request ids, so the cost of a batch grows with the
+store.  It suits stores other jobs must read as tables; for a large store,
+``adtrail.streaming.keyed_attribution`` keeps it in the state store instead.
 """
 
 from __future__ import annotations
