@@ -84,7 +84,7 @@ def _daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         ads(spark, data_dir)
         .groupBy("app_id", utc_day("click_time").alias("day"))
-        .agg(F.count(F.lit(1)).alias("ads"), F.coalesce(F.sum("advertiser_cost"), F.lit(0.0)).alias("spend"))
+        .agg(F.count(F.lit(1)).alias("ads"), F.sum("advertiser_cost").alias("spend"))
     )
 
 
@@ -97,7 +97,7 @@ SPEND_BY_APP_DAY_SQL = (
     outcomes_sql()
     + """
 SELECT app_id, CAST(to_timestamp(click_time // 1000) AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS ads,
-       coalesce(sum(advertiser_cost), 0.0) AS spend
+       sum(advertiser_cost) AS spend
 FROM ads GROUP BY ALL"""
 )
 
@@ -113,7 +113,7 @@ APP_RUNNING_SPEND_SQL = (
     outcomes_sql()
     + """,
 daily AS (SELECT app_id, CAST(to_timestamp(click_time // 1000) AT TIME ZONE 'UTC' AS DATE) AS day,
-                 coalesce(sum(advertiser_cost), 0.0) AS spend FROM ads GROUP BY ALL)
+                 sum(advertiser_cost) AS spend FROM ads GROUP BY ALL)
 SELECT app_id, day, spend, sum(spend) OVER (PARTITION BY app_id ORDER BY day) AS cumulative_spend FROM daily"""
 )
 
