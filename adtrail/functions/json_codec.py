@@ -57,7 +57,9 @@ def decode_bodies(df: DataFrame, kind: str = "kind", body: str = "body", arrival
     staged = df.select(
         "*",
         v.alias("_v"),
-        (v.isNotNull() & keys.isNotNull()).alias("_object"),
+        # Spark's parser stops after the first value, so text after the closing
+        # brace is checked separately.
+        (v.isNotNull() & keys.isNotNull() & F.col(body).rlike(r"\}\s*$")).alias("_object"),
         (F.size(F.array_except(keys, F.coalesce(allowed, F.array().cast("array<string>")))) > 0).alias("_unknown"),
     )
     vv = F.col("_v")

@@ -123,6 +123,8 @@ DECODE_CASES = [
     ('{"requestId":5}', "bad_value", None),
     ('{"requestId":null,"clickTime":5}', "empty_key", None),
     ('{"request_id":"a"}', "unknown_field", None),
+    ('{"requestId":"a"} trailing', "malformed", None),
+    ('  {"requestId":"a","clickTime":7}\n', "accepted", 7),
 ]
 
 
