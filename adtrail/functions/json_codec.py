@@ -151,7 +151,3 @@ def proto3_json(fields: list[str], time_fields: tuple[str, ...] = ("impression_t
             parts.append(F.when(c != "", c).alias(_wire(name)))
     return F.to_json(F.struct(*parts))
 
-
-def json_document(fields: list[str]) -> Column:
-    """JSON object of the named columns under their camelCase names, values as they are."""
-    return F.to_json(F.struct(*[F.col(n).alias(_wire(n)) for n in fields]), {"ignoreNullFields": "false"})

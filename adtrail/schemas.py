@@ -37,6 +37,18 @@ WIRE_NAMES = {
     "click_time": "clickTime",
 }
 
+
+def to_wire_names(df):
+    """Rename snake_case columns to their camelCase wire names (others unchanged)."""
+    return df.withColumnsRenamed({c: WIRE_NAMES[c] for c in df.columns if c in WIRE_NAMES})
+
+
+def from_wire_names(df):
+    """Rename camelCase wire columns back to snake_case (others unchanged)."""
+    back = {v: k for k, v in WIRE_NAMES.items()}
+    return df.withColumnsRenamed({c: back[c] for c in df.columns if c in back})
+
+
 IMPRESSION_EVENT = T.StructType(
     [
         T.StructField("seq", T.LongType()),

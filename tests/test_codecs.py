@@ -161,3 +161,12 @@ def test_proto3_json_export_decodes_back(spark):
     assert back["1"].status == "accepted" and back["1"].impression_time == 1549634688459
     assert back["1"].advertiser_cost == 0.99 and back["1"].ad_title == "real madrid"
     assert back["2"].status == "accepted" and back["2"].ad_id == "" and back["2"].impression_time == 5
+
+
+def test_wire_name_mapping_round_trip(spark):
+    from adtrail.schemas import from_wire_names, to_wire_names
+
+    df = spark.createDataFrame([IMPRESSION_ROW], IMPRESSION_SCHEMA)
+    wire = to_wire_names(df)
+    assert wire.columns == ["requestId", "adId", "adTitle", "advertiserCost", "appId", "appTitle", "impressionTime"]
+    assert from_wire_names(wire).columns == df.columns
