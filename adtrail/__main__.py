@@ -1,6 +1,6 @@
 """Command line: run one job over a data folder and write its result as Parquet.
 
-    python -m adtrail <job> <data_dir> <output_dir> [--master local[*]]
+    python -m adtrail <job> <data_dir> <output_dir> [--master local[*]]   (output_dir must not exist)
     python -m adtrail --list
 
 ``data_dir`` holds the input tables as ``<name>.parquet``; jobs that also
@@ -51,7 +51,7 @@ def main(argv: list[str] | None = None) -> int:
     from adtrail.session import build_session
 
     spark = build_session(args.master, app_name=f"adtrail-{args.job}")
-    available[args.job](spark, args.data_dir).write.mode("overwrite").parquet(args.output_dir)
+    available[args.job](spark, args.data_dir).write.mode("errorifexists").parquet(args.output_dir)
     return 0
 
 

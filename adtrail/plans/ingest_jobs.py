@@ -52,16 +52,18 @@ def topic_values(accepted: DataFrame) -> DataFrame:
 def publish_decoded(decoded: DataFrame, root: str) -> None:
     """Write the quarantine table and the per-kind topic folders of decoded requests."""
     decoded.where(F.col("status") != "accepted").select("seq", "arrival_time", "kind", "body", "status").write.mode(
-        "overwrite"
+        "errorifexists"
     ).parquet(f"{root}/quarantine")
-    write_topic_records(topic_values(decoded.where(F.col("status") == "accepted")), f"{root}/topics")
+    write_topic_records(
+        topic_values(decoded.where(F.col("status") == "accepted")), f"{root}/topics", mode="errorifexists"
+    )
 
 
 def ingest_request_log(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Decode and validate every request body; write quarantine and topics; return one row per request."""
     root = out_root or run_dir(spark, "ingest")
     decoded = decode_bodies(tables.load(spark, data_dir, "request_log"))
-    decoded.write.mode("overwrite").parquet(f"{root}/decoded")
+    decoded.write.mode("errorifexists").parquet(f"{root}/decoded")
     stored = spark.read.parquet(f"{root}/decoded")
     publish_decoded(stored, root)
     return stored.select(*INGEST_COLUMNS)
