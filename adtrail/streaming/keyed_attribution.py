@@ -104,8 +104,8 @@ def _outcomes(request_id: str, clicks: pd.DataFrame, imps: pd.DataFrame | None,
     return out
 
 
-def make_state_function(ttl_ms: int):
-    """The per-request-id state machine, for ``applyInPandasWithState``.
+def _vectorised_step(ttl_ms: int):
+    """The state machine for a request id with many events in one batch.
 
     Vectorised: per batch, the impressions reduce to one representative per
     arrival time (the greatest seq); a click's last impression at or before it
@@ -115,8 +115,7 @@ def make_state_function(ttl_ms: int):
     """
     imp_columns = ["arrival", "seq", *PAYLOAD]
 
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (request_id,) = key
+    def step(request_id: str, events: pd.DataFrame | None, state: GroupState) -> Iterator[pd.DataFrame]:
         latest = None
         waiting = pd.DataFrame({"seq": [], "click_time": [], "arrival_time": []}, dtype="int64")
         if state.exists:
@@ -129,8 +128,7 @@ def make_state_function(ttl_ms: int):
             )
         parts = []
 
-        if not state.hasTimedOut:
-            events = pd.concat(list(batches), ignore_index=True).drop_duplicates(["kind", "seq"])
+        if events is not None:
             imps = events[events["kind"] == "impression"]
             clicks = events[events["kind"] == "click"][["seq", "click_time", "arrival_time"]].astype("int64")
             clicks = clicks.sort_values(["arrival_time", "seq"]).reset_index(drop=True)
@@ -211,6 +209,120 @@ def make_state_function(ttl_ms: int):
     return step
 
 
+def _small_step(ttl_ms: int):
+    """The state machine for a request id with few events in one batch: a plain loop."""
+    n_payload = len(PAYLOAD)
+
+    def row(request_id, click, imp, status, waited):
+        seq, click_time, arrival = click
+        values = {"record": "outcome", "seq": seq, "request_id": request_id, "click_time": click_time,
+                  "arrival_time": arrival, "status": status, "waited": waited}
+        for c in PAYLOAD:
+            values[c] = imp[c] if imp is not None else None
+        values["impression_arrival"] = imp["arrival"] if imp is not None else None
+        values["impression_seq"] = imp["seq"] if imp is not None else None
+        return values
+
+    def resolve(click, imp):
+        return "invalid" if click[1] < imp["impression_time"] else "attributed"
+
+    def step(request_id: str, chunks: list[pd.DataFrame] | None, state: GroupState) -> Iterator[pd.DataFrame]:
+        latest, waiting, out = None, [], []
+        if state.exists:
+            s = state.get
+            if s[0]:
+                latest = {"arrival": s[1], "seq": s[2], **{c: s[3 + i] for i, c in enumerate(PAYLOAD)}}
+            waiting = list(zip(s[3 + n_payload], s[4 + n_payload], s[5 + n_payload]))
+        if chunks:
+            records, seen = [], set()
+            for chunk in chunks:
+                columns = [chunk[c].tolist() for c in EVENT_FEED_COLUMNS]
+                for values in zip(*columns):
+                    e = dict(zip(EVENT_FEED_COLUMNS, values))
+                    if (e["kind"], e["seq"]) not in seen:
+                        seen.add((e["kind"], e["seq"]))
+                        records.append(e)
+            records.sort(key=lambda e: (e["arrival_time"], e["kind"] == "click", e["seq"]))
+            i = 0
+            while i < len(records):
+                arrival = records[i]["arrival_time"]
+                group = []
+                while i < len(records) and records[i]["arrival_time"] == arrival:
+                    group.append(records[i])
+                    i += 1
+                imps = [e for e in group if e["kind"] == "impression"]
+                if imps:
+                    top = max(imps, key=lambda e: e["seq"])
+                    candidate = {"arrival": int(arrival), "seq": int(top["seq"]), **{c: _plain(top[c]) for c in PAYLOAD}}
+                    candidate["impression_time"] = int(candidate["impression_time"])
+                    for w in waiting:
+                        if arrival < w[1] + ttl_ms:
+                            out.append(row(request_id, w, candidate, resolve(w, candidate), True))
+                        else:
+                            out.append(row(request_id, w, None, "expired", True))
+                    waiting = []
+                    if latest is None or (candidate["arrival"], candidate["seq"]) > (latest["arrival"], latest["seq"]):
+                        latest = candidate
+                for e in group:
+                    if e["kind"] == "click":
+                        click = (int(e["seq"]), int(e["click_time"]), int(e["arrival_time"]))
+                        if latest is not None:
+                            out.append(row(request_id, click, latest, resolve(click, latest), False))
+                        else:
+                            waiting.append(click)
+        watermark = state.getCurrentWatermarkMs()
+        still = []
+        for w in waiting:
+            if w[1] + ttl_ms <= watermark:
+                out.append(row(request_id, w, None, "expired", True))
+            else:
+                still.append(w)
+        if request_id == END_OF_INPUT:
+            state.remove()
+        else:
+            state.update(
+                (
+                    latest is not None,
+                    *[(latest[c] if latest is not None else None) for c in ["arrival", "seq", *PAYLOAD]],
+                    [w[0] for w in still],
+                    [w[1] for w in still],
+                    [w[2] for w in still],
+                )
+            )
+            if still:
+                state.setTimeoutTimestamp(max(min(w[1] for w in still) + ttl_ms, watermark + 1))
+        if out and request_id != END_OF_INPUT:
+            names = [f.name for f in OUTPUT.fields]
+            yield pd.DataFrame({n: [r[n] for r in out] for n in names}, columns=names)
+
+    return step
+
+
+# Up to this many events of one request id in a batch take the plain loop.
+SMALL_GROUP = 64
+
+
+def make_state_function(ttl_ms: int, small_group: int = SMALL_GROUP):
+    """The per-request-id state machine, for ``applyInPandasWithState``.
+
+    A request id with few events in the batch (nearly all of them) runs a
+    plain loop; one with many (a hot id) runs the vectorised form.  Both apply
+    the same rule and give the same rows.
+    """
+    small, large = _small_step(ttl_ms), _vectorised_step(ttl_ms)
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        (request_id,) = key
+        chunks = None if state.hasTimedOut else list(batches)
+        if chunks is None or sum(len(c) for c in chunks) <= small_group:
+            yield from small(request_id, chunks, state)
+        else:
+            events = pd.concat(chunks, ignore_index=True).drop_duplicates(["kind", "seq"])
+            yield from large(request_id, events, state)
+
+    return step
+
+
 def _plain(value):
     """A state value as a plain Python scalar (None for missing)."""
     if value is None:

@@ -11,6 +11,7 @@ import random
 import time
 
 import pandas as pd
+import pytest
 
 from adtrail.streaming.keyed_attribution import make_state_function
 from adtrail.streaming.sources import EVENT_FEED_COLUMNS
@@ -51,9 +52,9 @@ class FakeState:
         self.timeout = ts
 
 
-def run(events, cuts, ttl=TTL):
+def run(events, cuts, ttl=TTL, small_group=64):
     """Feed one request id's events in arrival order, cut into batches at ``cuts``."""
-    step = make_state_function(ttl)
+    step = make_state_function(ttl, small_group)
     state = FakeState()
     out = []
     events = sorted(events, key=lambda e: e["arrival_time"])
@@ -99,7 +100,8 @@ def make_events(rng, n_imps, n_clicks):
     return imps, clicks, rows
 
 
-def test_state_function_matches_rule_for_any_batching():
+@pytest.mark.parametrize("small_group", [0, 64])
+def test_state_function_matches_rule_for_any_batching(small_group):
     rng = random.Random(11)
     for _ in range(60):
         imps, clicks, rows = make_events(rng, rng.randrange(0, 12), rng.randrange(0, 12))
@@ -107,7 +109,7 @@ def test_state_function_matches_rule_for_any_batching():
         # Cut only between different arrival times, as replay files do.
         candidates = [i for i in range(1, len(rows)) if rows[i]["arrival_time"] != rows[i - 1]["arrival_time"]]
         cuts = sorted(rng.sample(candidates, min(len(candidates), rng.randrange(0, 5))))
-        got = run(rows, cuts)
+        got = run(rows, cuts, small_group=small_group)
         expected = brute_force(imps, clicks, TTL)
         assert len(got) == len(expected)
         for r in got.itertuples():
