@@ -688,3 +688,28 @@ SELECT hour_start, count(*) AS waiting_clicks, count(CASE WHEN status = 'expired
        max(until - arrival_time) AS max_wait_ms
 FROM h GROUP BY hour_start"""
 )
+
+
+def invalid_share_by_app(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per app, clicks that found an impression and how many were dated before it.
+
+    A high share points at device clocks or click injection in that app.
+    ``waited`` counts the clicks that arrived before their impression.
+    """
+    matched = outcomes(spark, data_dir).where(F.col("status").isin("attributed", "invalid"))
+    agg = matched.groupBy("app_id").agg(
+        F.count(F.lit(1)).alias("clicks"),
+        F.count(F.when(F.col("status") == "invalid", 1)).alias("invalid"),
+        F.count(F.when(F.col("waited"), 1)).alias("waited"),
+    )
+    return agg.withColumn("invalid_share", F.col("invalid") / F.col("clicks"))
+
+
+INVALID_SHARE_BY_APP_SQL = (
+    outcomes_sql()
+    + """
+SELECT app_id, count(*) AS clicks, count(CASE WHEN status = 'invalid' THEN 1 END) AS invalid,
+       count(CASE WHEN waited THEN 1 END) AS waited,
+       count(CASE WHEN status = 'invalid' THEN 1 END) / count(*) AS invalid_share
+FROM outcomes WHERE status IN ('attributed', 'invalid') GROUP BY app_id"""
+)

@@ -19,7 +19,7 @@ JOBS = [
                "click_first_share_by_app", "arrival_lag_profile", "orphan_clicks_by_day", "duplicate_delivery_report",
                "multi_click_requests", "impression_changes", "ad_title_variants", "cost_quality_by_app",
                "hot_request_ids", "approx_distinct_requests_by_app_day", "stale_ads_vs_store",
-               "pending_backlog_by_hour"]),
+               "pending_backlog_by_hour", "invalid_share_by_app"]),
     (ingest_jobs, ["quarantine_summary", "ingest_reconciliation"]),
     (topic_jobs, ["encode_protobuf_events", "export_json_events", "export_ad_documents"]),
 ]
