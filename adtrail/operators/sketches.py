@@ -42,6 +42,8 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float, k: int) -> DataF
     """
     schema = f"`{column}` {df.schema[column].dataType.simpleString()}, count long"
     partial = df.select(column).mapInPandas(_misra_gries(column, k), schema)
+    # The row count of a Parquet scan comes from file footers, so the one pass
+    # over the data is the summaries above.
     total = df.agg(F.count(F.lit(1))).scalar()
     summed = partial.groupBy(column).agg(F.sum("count").alias("est_rows"))
     return summed.where(F.col("est_rows") >= total * F.lit(min_share))
