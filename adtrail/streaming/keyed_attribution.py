@@ -360,6 +360,20 @@ AD_SINK = T.StructType(
 )
 
 
+STATUSES = ["attributed", "invalid", "expired"]
+
+
+def observed_counts(query: StreamingQuery) -> dict[str, int]:
+    """Outcome counts summed over the batches still in the query's recent progress."""
+    totals = dict.fromkeys(STATUSES, 0)
+    for progress in query.recentProgress:
+        metrics = progress.observedMetrics.get("outcomes")
+        if metrics:
+            for s in STATUSES:
+                totals[s] += int(metrics[s])
+    return totals
+
+
 class KeyedAttribution:
     """Runs the keyed attribution and writes, per batch id, its outcomes and its new ads."""
 
@@ -378,9 +392,13 @@ class KeyedAttribution:
     def start(
         self, feed: DataFrame, checkpoint: str, trigger_ms: int = MICRO_BATCH_MS, available_now: bool = False
     ) -> StreamingQuery:
+        # Per-batch outcome counts ride along in the query progress
+        # (``observedMetrics["outcomes"]``), computed in the same pass.
+        observed = keyed_outcomes(feed, self.ttl_ms).observe(
+            "outcomes", *[F.count(F.when(F.col("status") == s, 1)).alias(s) for s in STATUSES]
+        )
         writer = (
-            keyed_outcomes(feed, self.ttl_ms)
-            .writeStream.queryName("keyed_attribution")
+            observed.writeStream.queryName("keyed_attribution")
             .outputMode("append")
             .option("checkpointLocation", checkpoint)
             .foreachBatch(self._write)
