@@ -47,6 +47,7 @@ from adtrail.schemas import AD_COLUMNS, IMPRESSION_COLUMNS, OUTCOME_COLUMNS
 from adtrail.settings import CLICK_TTL_MS, MICRO_BATCH_MS
 from adtrail.sources.stores import BatchParts, VersionedTable, path_exists
 from adtrail.streaming.sources import clicks_of, impressions_of
+from adtrail.streaming.sinks import query_name
 
 STORED_IMPRESSION = schemas.IMPRESSION_EVENT
 PENDING = T.StructType(schemas.CLICK_EVENT.fields + [T.StructField("clock", T.LongType())])
@@ -163,7 +164,7 @@ class StreamingAttribution:
         name: str = "attribution",
     ) -> StreamingQuery:
         """Start the query on a streaming feed of mixed events."""
-        writer = feed.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(self.process_batch)
+        writer = feed.writeStream.queryName(query_name(name)).option("checkpointLocation", checkpoint).foreachBatch(self.process_batch)
         if available_now:
             writer = writer.trigger(availableNow=True)
         else:

@@ -16,6 +16,7 @@ from adtrail.plans.ingest_jobs import INGEST_COLUMNS, topic_values
 from adtrail.plans.topic_jobs import DECODED_COLUMNS, decode_records
 from adtrail.settings import MICRO_BATCH_MS
 from adtrail.sources.stores import BatchParts
+from adtrail.streaming.sinks import query_name
 
 
 def _trigger(writer, trigger_ms: int, available_now: bool):
@@ -43,7 +44,7 @@ def start_dedup(clicks: DataFrame, out: str, checkpoint: str, trigger_ms: int =
     """De-duplicate a click stream into a Parquet folder (append mode, exactly once)."""
     writer = (
         dedup_deliveries(clicks)
-        .writeStream.queryName("dedup_clicks")
+        .writeStream.queryName(query_name("dedup_clicks"))
         .format("parquet")
         .option("path", out)
         .option("checkpointLocation", checkpoint)
@@ -76,7 +77,7 @@ class TopicDecoder:
     def start(self, records: DataFrame, checkpoint: str, trigger_ms: int = MICRO_BATCH_MS, available_now: bool = False, delay: str = "1 hour") -> StreamingQuery:
         """Redelivered records (same topic, partition and offset) are dropped within ``delay`` of event time."""
         deduped = records.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
-        writer = deduped.writeStream.queryName("decode_topics").option("checkpointLocation", checkpoint).foreachBatch(self.process_batch)
+        writer = deduped.writeStream.queryName(query_name("decode_topics")).option("checkpointLocation", checkpoint).foreachBatch(self.process_batch)
         return _trigger(writer, trigger_ms, available_now).start()
 
     def result(self) -> DataFrame:
@@ -111,7 +112,7 @@ class RequestReceiver:
         )
 
     def start(self, requests: DataFrame, checkpoint: str, trigger_ms: int = MICRO_BATCH_MS, available_now: bool = False) -> StreamingQuery:
-        writer = requests.writeStream.queryName("receiver").option("checkpointLocation", checkpoint).foreachBatch(self.process_batch)
+        writer = requests.writeStream.queryName(query_name("receiver")).option("checkpointLocation", checkpoint).foreachBatch(self.process_batch)
         return _trigger(writer, trigger_ms, available_now).start()
 
     def result(self) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adtrail.functions.validation import click_accepted, impression_accepted
 from adtrail.settings import CLICK_TTL_MS, MICRO_BATCH_MS
+from adtrail.streaming.sinks import query_name
 
 # Request id of the closing rows; real request ids are never empty-prefixed this way.
 END_OF_INPUT = "\u0000end-of-input"
@@ -124,7 +125,7 @@ def start_interval_join(
 ) -> StreamingQuery:
     writer = (
         interval_join(clicks, impressions, **join_args)
-        .writeStream.queryName("interval_join")
+        .writeStream.queryName(query_name("interval_join"))
         .format("parquet")
         .option("path", out)
         .option("checkpointLocation", checkpoint)

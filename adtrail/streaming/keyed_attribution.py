@@ -36,6 +36,7 @@ from adtrail import schemas
 from adtrail.settings import CLICK_TTL_MS, MICRO_BATCH_MS
 from adtrail.sources.stores import BatchParts
 from adtrail.streaming.sources import EVENT_FEED, EVENT_FEED_COLUMNS
+from adtrail.streaming.sinks import query_name
 
 # Request id of the closing event, which no real request carries.
 END_OF_INPUT = "\u0000end-of-input"
@@ -398,7 +399,7 @@ class KeyedAttribution:
             "outcomes", *[F.count(F.when(F.col("status") == s, 1)).alias(s) for s in STATUSES]
         )
         writer = (
-            observed.writeStream.queryName("keyed_attribution")
+            observed.writeStream.queryName(query_name("keyed_attribution"))
             .outputMode("append")
             .option("checkpointLocation", checkpoint)
             .foreachBatch(self._write)

@@ -38,6 +38,7 @@ from adtrail.schemas import AD_COLUMNS
 from adtrail.settings import CLICK_TTL_MS, MICRO_BATCH_MS
 from adtrail.sources.stores import BatchParts
 from adtrail.streaming.store import StreamingStore
+from adtrail.streaming.sinks import query_name
 
 AD_PART = T.StructType(
     schemas.AD_INDEX.fields
@@ -117,7 +118,7 @@ class RetryLoopTransporter:
         """Start both queries; they run independently, as two consumers would."""
         store_query = self.store.start(impressions, f"{checkpoint}/impression", trigger_ms=trigger_ms)
         click_query = (
-            clicks.writeStream.queryName("click_lookup")
+            clicks.writeStream.queryName(query_name("click_lookup"))
             .option("checkpointLocation", f"{checkpoint}/click")
             .trigger(processingTime=f"{trigger_ms} milliseconds")
             .foreachBatch(self._lookup)

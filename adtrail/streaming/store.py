@@ -19,6 +19,7 @@ from adtrail.operators.stores import upsert_impressions
 from adtrail.schemas import IMPRESSION_COLUMNS
 from adtrail.settings import MICRO_BATCH_MS
 from adtrail.sources.stores import BatchParts, VersionedTable
+from adtrail.streaming.sinks import query_name
 
 LOGGED = schemas.IMPRESSION_EVENT
 
@@ -52,7 +53,7 @@ class StreamingStore:
         self, impressions: DataFrame, checkpoint: str, trigger_ms: int = MICRO_BATCH_MS, available_now: bool = False
     ) -> StreamingQuery:
         writer = (
-            impressions.writeStream.queryName("store_impressions")
+            impressions.writeStream.queryName(query_name("store_impressions"))
             .option("checkpointLocation", checkpoint)
             .foreachBatch(self.process_batch)
         )
