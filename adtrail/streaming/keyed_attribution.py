@@ -13,9 +13,11 @@ State is partitioned by request id across the cluster (the RocksDB provider
 keeps large state on local disk, checkpointed with the query), so a batch
 touches only the keys it carries.  The watermark is the latest arrival seen
 (delay 0): a waiting click whose deadline the watermark has passed can no
-longer find an impression, so an event-time timeout expires it.  Inside a
-key, events are applied in arrival order with the backfill's tie rules, so
-the outcomes equal the backfill's for a feed in arrival order.  At the end
+longer find an impression, so an event-time timeout expires it.  Events that
+arrive out of order are never dropped (see ``make_state_function`` for the
+rule they follow).  Inside a key, events are applied in arrival order with the
+backfill's tie rules, so the outcomes equal the backfill's for a feed in
+arrival order.  At the end
 of the input a closing event (``closing_event``) moves the watermark past
 every deadline.
 """
@@ -24,7 +26,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,9 @@ from adtrail.streaming.sinks import query_name
 # Request id of the closing event, which no real request carries.
 END_OF_INPUT = "\u0000end-of-input"
 
+# Kind of the rows that only tell the time.
+TICK = "tick"
+
 PAYLOAD = schemas.IMPRESSION_PAYLOAD
 
 STATE = T.StructType(
@@ -72,151 +76,21 @@ def closing_event(spark: SparkSession, arrival_time: int) -> DataFrame:
     )
 
 
-def _outcomes(request_id: str, clicks: pd.DataFrame, imps: pd.DataFrame | None, waited: bool) -> pd.DataFrame:
-    """Outcome rows for ``clicks`` (seq, click_time, arrival_time) matched row by row to ``imps``.
+def make_state_function(ttl_ms: int):
+    """The per-request-id state machine, for ``applyInPandasWithState``.
 
-    ``imps`` has one row per click (arrival, seq and the impression columns,
-    all null where no impression was chosen), or is None for expiries.
-    """
-    n = len(clicks)
-    out = pd.DataFrame(
-        {
-            "record": "outcome",
-            "seq": clicks["seq"].to_numpy(),
-            "request_id": request_id,
-            "click_time": clicks["click_time"].to_numpy(),
-            "arrival_time": clicks["arrival_time"].to_numpy(),
-        }
-    )
-    if imps is None:
-        for c in PAYLOAD:
-            out[c] = None
-        out["status"] = "expired"
-        out["impression_arrival"] = None
-        out["impression_seq"] = None
-    else:
-        for c in PAYLOAD:
-            out[c] = imps[c].to_numpy()
-        invalid = out["click_time"].to_numpy() < imps["impression_time"].to_numpy()
-        out["status"] = np.where(invalid, "invalid", "attributed")
-        out["impression_arrival"] = imps["arrival"].to_numpy()
-        out["impression_seq"] = imps["seq"].to_numpy()
-    out["waited"] = np.full(n, waited)
-    return out
-
-
-def _vectorised_step(ttl_ms: int):
-    """The state machine for a request id with many events in one batch.
-
-    Vectorised: per batch, the impressions reduce to one representative per
-    arrival time (the greatest seq); a click's last impression at or before it
-    and its first impression after it are then found by binary search over
-    those arrival times, so a request id with many events in one batch costs
-    array operations, not a Python loop.
+    Events of a batch are applied in arrival order.  A click takes the last
+    impression of its batch that arrived at or before it, else the latest one
+    stored by earlier batches; without either it waits for the next impression.
+    An event that comes late, after others that arrived later, follows the same
+    rule with what is stored by then, so every click gets exactly one outcome.
     """
-    imp_columns = ["arrival", "seq", *PAYLOAD]
-
-    def step(request_id: str, events: pd.DataFrame | None, state: GroupState) -> Iterator[pd.DataFrame]:
-        latest = None
-        waiting = pd.DataFrame({"seq": [], "click_time": [], "arrival_time": []}, dtype="int64")
-        if state.exists:
-            s = state.get
-            if s[0]:
-                latest = dict(zip(imp_columns, s[1 : 3 + len(PAYLOAD)]))
-            waiting = pd.DataFrame(
-                {"seq": s[3 + len(PAYLOAD)], "click_time": s[4 + len(PAYLOAD)], "arrival_time": s[5 + len(PAYLOAD)]},
-                dtype="int64",
-            )
-        parts = []
-
-        if events is not None:
-            imps = events[events["kind"] == "impression"]
-            clicks = events[events["kind"] == "click"][["seq", "click_time", "arrival_time"]].astype("int64")
-            clicks = clicks.sort_values(["arrival_time", "seq"]).reset_index(drop=True)
-            if len(imps):
-                # One representative per arrival time: the greatest seq.
-                reps = (
-                    imps.sort_values(["arrival_time", "seq"])
-                    .drop_duplicates("arrival_time", keep="last")
-                    .rename(columns={"arrival_time": "arrival"})[imp_columns]
-                    .reset_index(drop=True)
-                )
-                reps["arrival"] = reps["arrival"].astype("int64")
-                reps["seq"] = reps["seq"].astype("int64")
-                reps["impression_time"] = reps["impression_time"].astype("int64")
-                # Waiting clicks arrived in earlier batches: the batch's first
-                # impression is the first one after each of them.
-                if len(waiting):
-                    first = reps.iloc[[0] * len(waiting)].reset_index(drop=True)
-                    in_time = first["arrival"].to_numpy() < waiting["click_time"].to_numpy() + ttl_ms
-                    parts.append(_outcomes(request_id, waiting[in_time].reset_index(drop=True), first[in_time].reset_index(drop=True), True))
-                    parts.append(_outcomes(request_id, waiting[~in_time].reset_index(drop=True), None, True))
-                    waiting = waiting.iloc[0:0]
-                arrivals = reps["arrival"].to_numpy()
-                at_or_before = np.searchsorted(arrivals, clicks["arrival_time"].to_numpy(), side="right") - 1
-            else:
-                reps = None
-                at_or_before = np.full(len(clicks), -1)
-            if len(clicks):
-                from_batch = at_or_before >= 0
-                if from_batch.any():
-                    chosen = reps.iloc[at_or_before[from_batch]].reset_index(drop=True)
-                    parts.append(_outcomes(request_id, clicks[from_batch].reset_index(drop=True), chosen, False))
-                rest = clicks[~from_batch].reset_index(drop=True)
-                if len(rest) and latest is not None:
-                    chosen = pd.DataFrame([latest] * len(rest))
-                    parts.append(_outcomes(request_id, rest, chosen, False))
-                elif len(rest):
-                    # No impression yet: the first one arriving after the click, if in time.
-                    nxt = at_or_before[~from_batch] + 1
-                    has_next = nxt < (len(reps) if reps is not None else 0)
-                    if has_next.any():
-                        after = reps.iloc[nxt[has_next]].reset_index(drop=True)
-                        cand = rest[has_next].reset_index(drop=True)
-                        in_time = after["arrival"].to_numpy() < cand["click_time"].to_numpy() + ttl_ms
-                        parts.append(_outcomes(request_id, cand[in_time].reset_index(drop=True), after[in_time].reset_index(drop=True), True))
-                        parts.append(_outcomes(request_id, cand[~in_time].reset_index(drop=True), None, True))
-                    waiting = pd.concat([waiting, rest[~has_next]], ignore_index=True)
-            if reps is not None:
-                top = reps.iloc[-1].to_dict()
-                if latest is None or (top["arrival"], top["seq"]) > (latest["arrival"], latest["seq"]):
-                    latest = top
-
-        # The watermark is the latest arrival seen: a deadline it has passed is final.
-        watermark = state.getCurrentWatermarkMs()
-        over = waiting["click_time"].to_numpy() + ttl_ms <= watermark
-        if over.any():
-            parts.append(_outcomes(request_id, waiting[over].reset_index(drop=True), None, True))
-        waiting = waiting[~over]
-
-        if request_id == END_OF_INPUT:
-            state.remove()
-        else:
-            state.update(
-                (
-                    latest is not None,
-                    *[(_plain(latest[c]) if latest is not None else None) for c in imp_columns],
-                    [int(v) for v in waiting["seq"]],
-                    [int(v) for v in waiting["click_time"]],
-                    [int(v) for v in waiting["arrival_time"]],
-                )
-            )
-            if len(waiting):
-                state.setTimeoutTimestamp(max(int(waiting["click_time"].min()) + ttl_ms, watermark + 1))
-        parts = [p for p in parts if len(p)]
-        if parts and request_id != END_OF_INPUT:
-            yield pd.concat(parts, ignore_index=True)[[f.name for f in OUTPUT.fields]]
-
-    return step
-
-
-def _small_step(ttl_ms: int):
-    """The state machine for a request id with few events in one batch: a plain loop."""
     n_payload = len(PAYLOAD)
+    names = [f.name for f in OUTPUT.fields]
 
-    def row(request_id, click, imp, status, waited):
+    def row(record, request_id, click, imp, status=None, waited=None):
         seq, click_time, arrival = click
-        values = {"record": "outcome", "seq": seq, "request_id": request_id, "click_time": click_time,
+        values = {"record": record, "seq": seq, "request_id": request_id, "click_time": click_time,
                   "arrival_time": arrival, "status": status, "waited": waited}
         for c in PAYLOAD:
             values[c] = imp[c] if imp is not None else None
@@ -224,106 +98,72 @@ def _small_step(ttl_ms: int):
         values["impression_seq"] = imp["seq"] if imp is not None else None
         return values
 
-    def resolve(click, imp):
-        return "invalid" if click[1] < imp["impression_time"] else "attributed"
+    def outcome(request_id, click, imp, waited):
+        status = "invalid" if click[1] < imp["impression_time"] else "attributed"
+        return row("outcome", request_id, click, imp, status, waited)
 
-    def step(request_id: str, chunks: list[pd.DataFrame] | None, state: GroupState) -> Iterator[pd.DataFrame]:
-        latest, waiting, out = None, [], []
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        (request_id,) = key
+        stored, waiting, out = None, [], []
         if state.exists:
             s = state.get
             if s[0]:
-                latest = {"arrival": s[1], "seq": s[2], **{c: s[3 + i] for i, c in enumerate(PAYLOAD)}}
+                stored = {"arrival": s[1], "seq": s[2], **{c: s[3 + i] for i, c in enumerate(PAYLOAD)}}
             waiting = list(zip(s[3 + n_payload], s[4 + n_payload], s[5 + n_payload]))
-        if chunks:
-            records, seen = [], set()
-            for chunk in chunks:
-                columns = [chunk[c].tolist() for c in EVENT_FEED_COLUMNS]
-                for values in zip(*columns):
-                    e = dict(zip(EVENT_FEED_COLUMNS, values))
-                    if (e["kind"], e["seq"]) not in seen:
-                        seen.add((e["kind"], e["seq"]))
-                        records.append(e)
-            records.sort(key=lambda e: (e["arrival_time"], e["kind"] == "click", e["seq"]))
-            i = 0
-            while i < len(records):
-                arrival = records[i]["arrival_time"]
-                group = []
-                while i < len(records) and records[i]["arrival_time"] == arrival:
-                    group.append(records[i])
-                    i += 1
-                imps = [e for e in group if e["kind"] == "impression"]
-                if imps:
-                    top = max(imps, key=lambda e: e["seq"])
-                    candidate = {"arrival": int(arrival), "seq": int(top["seq"]), **{c: _plain(top[c]) for c in PAYLOAD}}
-                    candidate["impression_time"] = int(candidate["impression_time"])
-                    for w in waiting:
-                        if arrival < w[1] + ttl_ms:
-                            out.append(row(request_id, w, candidate, resolve(w, candidate), True))
-                        else:
-                            out.append(row(request_id, w, None, "expired", True))
-                    waiting = []
-                    if latest is None or (candidate["arrival"], candidate["seq"]) > (latest["arrival"], latest["seq"]):
-                        latest = candidate
-                for e in group:
-                    if e["kind"] == "click":
-                        click = (int(e["seq"]), int(e["click_time"]), int(e["arrival_time"]))
-                        if latest is not None:
-                            out.append(row(request_id, click, latest, resolve(click, latest), False))
-                        else:
-                            waiting.append(click)
+        impressions, clicks = {}, {}
+        for chunk in () if state.hasTimedOut else batches:
+            for values in zip(*(chunk[c].tolist() for c in EVENT_FEED_COLUMNS)):
+                e = dict(zip(EVENT_FEED_COLUMNS, values))
+                if e["kind"] == TICK:
+                    continue
+                if e["kind"] == "click":
+                    clicks[e["seq"]] = e
+                # Of impressions with one arrival time, the greatest seq counts.
+                elif e["seq"] >= impressions.get(e["arrival_time"], e)["seq"]:
+                    impressions[e["arrival_time"]] = e
+        last = None
+        for e in sorted([*impressions.values(), *clicks.values()], key=lambda e: (e["arrival_time"], e["kind"] == "click", e["seq"])):
+            if e["kind"] == "click":
+                click = (int(e["seq"]), int(e["click_time"]), int(e["arrival_time"]))
+                known = last or stored
+                if known is None:
+                    waiting.append(click)
+                else:
+                    out.append(outcome(request_id, click, known, False))
+                continue
+            last = {"arrival": int(e["arrival_time"]), "seq": int(e["seq"]), **{c: _plain(e[c]) for c in PAYLOAD}}
+            last["impression_time"] = int(last["impression_time"])
+            for w in waiting:
+                if last["arrival"] < w[1] + ttl_ms:
+                    out.append(outcome(request_id, w, last, True))
+                else:
+                    out.append(row("outcome", request_id, w, None, "expired", True))
+            waiting = []
+        if last is not None and (stored is None or (last["arrival"], last["seq"]) > (stored["arrival"], stored["seq"])):
+            stored = last
+            out.append(row("store", request_id, (None, None, None), stored))
+        # The watermark is the latest arrival seen: a deadline it has passed is final.
         watermark = state.getCurrentWatermarkMs()
-        still = []
-        for w in waiting:
-            if w[1] + ttl_ms <= watermark:
-                out.append(row(request_id, w, None, "expired", True))
-            else:
-                still.append(w)
+        out += [row("outcome", request_id, w, None, "expired", True) for w in waiting if w[1] + ttl_ms <= watermark]
+        waiting = [w for w in waiting if w[1] + ttl_ms > watermark]
         if request_id == END_OF_INPUT:
             state.remove()
-        else:
-            state.update(
-                (
-                    latest is not None,
-                    *[(latest[c] if latest is not None else None) for c in ["arrival", "seq", *PAYLOAD]],
-                    [w[0] for w in still],
-                    [w[1] for w in still],
-                    [w[2] for w in still],
-                )
+            return
+        state.update(
+            (
+                stored is not None,
+                *[(stored[c] if stored is not None else None) for c in ["arrival", "seq", *PAYLOAD]],
+                *[[w[i] for w in waiting] for i in range(3)],
             )
-            if still:
-                state.setTimeoutTimestamp(max(min(w[1] for w in still) + ttl_ms, watermark + 1))
-        if out and request_id != END_OF_INPUT:
-            names = [f.name for f in OUTPUT.fields]
+        )
+        if waiting:
+            state.setTimeoutTimestamp(max(min(w[1] for w in waiting) + ttl_ms, watermark + 1))
+        if out:
             yield pd.DataFrame({n: [r[n] for r in out] for n in names}, columns=names)
 
     return step
 
 
-# Up to this many events of one request id in a batch take the plain loop.
-SMALL_GROUP = 64
-
-
-def make_state_function(ttl_ms: int, small_group: int = SMALL_GROUP):
-    """The per-request-id state machine, for ``applyInPandasWithState``.
-
-    A request id with few events in the batch (nearly all of them) runs a
-    plain loop; one with many (a hot id) runs the vectorised form.  Both apply
-    the same rule and give the same rows.
-    """
-    small, large = _small_step(ttl_ms), _vectorised_step(ttl_ms)
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (request_id,) = key
-        chunks = None if state.hasTimedOut else list(batches)
-        if chunks is None or sum(len(c) for c in chunks) <= small_group:
-            yield from small(request_id, chunks, state)
-        else:
-            events = pd.concat(chunks, ignore_index=True).drop_duplicates(["kind", "seq"])
-            yield from large(request_id, events, state)
-
-    return step
-
-
 def _plain(value):
     """A state value as a plain Python scalar (None for missing)."""
     if value is None:
@@ -345,7 +185,14 @@ def keyed_outcomes(feed: DataFrame, ttl_ms: int = CLICK_TTL_MS) -> DataFrame:
         & (event_time >= 0)
         & (event_time <= F.col("arrival_time"))
     )
-    events = accepted.select(*EVENT_FEED_COLUMNS).withColumn("_arrival_ts", F.timestamp_millis("arrival_time"))
+    # Spark drops rows whose event time lies behind the watermark.  So events carry
+    # none, and a tick beside each one moves the watermark on.
+    ticking = accepted.select(*EVENT_FEED_COLUMNS, F.explode(F.array(F.lit(False), F.lit(True))).alias("_tick"))
+    events = ticking.select(
+        F.when(F.col("_tick"), F.lit(TICK)).otherwise(F.col("kind")).alias("kind"),
+        *EVENT_FEED_COLUMNS[1:],
+        F.when(F.col("_tick"), F.timestamp_millis("arrival_time")).alias("_arrival_ts"),
+    )
     return (
         events.withWatermark("_arrival_ts", "0 seconds")
         .groupBy("request_id")
@@ -355,6 +202,9 @@ def keyed_outcomes(feed: DataFrame, ttl_ms: int = CLICK_TTL_MS) -> DataFrame:
     )
 
 
+STORE_SINK = T.StructType(
+    schemas.IMPRESSION_STORE.fields + [T.StructField("impression_arrival", T.LongType()), T.StructField("impression_seq", T.LongType())]
+)
 OUTCOME_SINK = T.StructType(schemas.OUTCOME.fields + [T.StructField("impression_arrival", T.LongType())])
 AD_SINK = T.StructType(
     schemas.AD_INDEX.fields + [T.StructField("arrival_time", T.LongType()), T.StructField("seq", T.LongType())]
@@ -376,7 +226,7 @@ def observed_counts(query: StreamingQuery) -> dict[str, int]:
 
 
 class KeyedAttribution:
-    """Runs the keyed attribution and writes, per batch id, its outcomes and its new ads."""
+    """Runs the keyed attribution and writes, per batch id, its outcomes, its new ads and the changed rows of the impression store."""
 
     def __init__(self, spark: SparkSession, root: str, ttl_ms: int = CLICK_TTL_MS):
         self.spark = spark
@@ -384,11 +234,15 @@ class KeyedAttribution:
         self.ttl_ms = ttl_ms
         self.outcome_parts = BatchParts(spark, f"{self.root}/outcomes", OUTCOME_SINK)
         self.ad_parts = BatchParts(spark, f"{self.root}/ads", AD_SINK)
+        self.store_parts = BatchParts(spark, f"{self.root}/impression_store", STORE_SINK)
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        self.outcome_parts.write(batch.select(*OUTCOME_SINK.fieldNames()), batch_id)
-        written = self.outcome_parts.read(only=batch_id)
-        self.ad_parts.write(written.where(F.col("status") == "attributed").select(*AD_SINK.fieldNames()), batch_id)
+        batch = batch.persist()
+        outcomes = batch.where("record = 'outcome'")
+        self.outcome_parts.write(outcomes.select(*OUTCOME_SINK.fieldNames()), batch_id)
+        self.ad_parts.write(outcomes.where("status = 'attributed'").select(*AD_SINK.fieldNames()), batch_id)
+        self.store_parts.write(batch.where("record = 'store'").select(*STORE_SINK.fieldNames()), batch_id)
+        batch.unpersist()
 
     def start(
         self, feed: DataFrame, checkpoint: str, trigger_ms: int = MICRO_BATCH_MS, available_now: bool = False
@@ -418,5 +272,14 @@ class KeyedAttribution:
 
         return latest_per_key(self.ad_parts.read(), "request_id", ["arrival_time", "seq"], schemas.AD_COLUMNS)
 
+    def impression_store(self) -> DataFrame:
+        """The impression store as of the last batch, readable while the query runs."""
+        from adtrail.operators.latest import latest_per_key
+        from adtrail.operators.stores import store_defaults
+
+        order = ["impression_arrival", "impression_seq"]
+        latest = latest_per_key(self.store_parts.read(), "request_id", order, schemas.IMPRESSION_COLUMNS)
+        return store_defaults(latest.select(*schemas.IMPRESSION_COLUMNS))
+
     def audit(self) -> DataFrame:
         return self.outcomes().groupBy("status", "waited").agg(F.count(F.lit(1)).alias("clicks"))

@@ -33,9 +33,10 @@ class StreamingStore:
         self.log = BatchParts(spark, f"{self.root}/impressions", LOGGED)
         self.versions = VersionedTable(spark, f"{self.root}/store", schemas.IMPRESSION_STORE)
 
-    def _store_upto(self, batch_id: int) -> DataFrame:
-        """The store after applying batches ``<= batch_id``."""
-        versions = [v for v in self.versions.versions() if v <= batch_id]
+    def _store_upto(self, batch_id: int, base_before: int | None = None) -> DataFrame:
+        """The store after applying batches ``<= batch_id``, built on a version before ``base_before`` if given."""
+        below = batch_id + 1 if base_before is None else base_before
+        versions = [v for v in self.versions.versions() if v < below]
         base = self.versions.read(versions[-1]) if versions else self.initial
         since = versions[-1] if versions else -1
         parts = [b for b in self.log.batches() if since < b <= batch_id]
@@ -47,7 +48,8 @@ class StreamingStore:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.log.write(accepted_impressions(batch).select(*LOGGED.fieldNames()), batch_id)
         if self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
-            self.versions.write(self._store_upto(batch_id), batch_id)
+            # A replayed batch must not build its version on the one it replaces.
+            self.versions.write(self._store_upto(batch_id, base_before=batch_id), batch_id)
 
     def start(
         self, impressions: DataFrame, checkpoint: str, trigger_ms: int = MICRO_BATCH_MS, available_now: bool = False

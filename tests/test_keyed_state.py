@@ -52,12 +52,13 @@ class FakeState:
         self.timeout = ts
 
 
-def run(events, cuts, ttl=TTL, small_group=64):
-    """Feed one request id's events in arrival order, cut into batches at ``cuts``."""
-    step = make_state_function(ttl, small_group)
+def run(events, cuts, ttl=TTL, in_order=True):
+    """Feed one request id's events, cut into batches at ``cuts``; returns the outcomes."""
+    step = make_state_function(ttl)
     state = FakeState()
     out = []
-    events = sorted(events, key=lambda e: e["arrival_time"])
+    if in_order:
+        events = sorted(events, key=lambda e: e["arrival_time"])
     bounds = [0, *cuts, len(events)]
     seen = 0
     for lo, hi in zip(bounds, bounds[1:]):
@@ -76,7 +77,8 @@ def run(events, cuts, ttl=TTL, small_group=64):
     state.watermark = 10**12
     state.timed_out = True
     out += list(step(("k",), iter([]), state))
-    return pd.concat(out, ignore_index=True) if out else pd.DataFrame(columns=["seq"])
+    rows = pd.concat([o.astype(object) for o in out], ignore_index=True) if out else pd.DataFrame(columns=["record", "seq"])
+    return rows[rows["record"] == "outcome"]
 
 
 def make_events(rng, n_imps, n_clicks):
@@ -100,8 +102,7 @@ def make_events(rng, n_imps, n_clicks):
     return imps, clicks, rows
 
 
-@pytest.mark.parametrize("small_group", [0, 64])
-def test_state_function_matches_rule_for_any_batching(small_group):
+def test_state_function_matches_rule_for_any_batching():
     rng = random.Random(11)
     for _ in range(60):
         imps, clicks, rows = make_events(rng, rng.randrange(0, 12), rng.randrange(0, 12))
@@ -109,7 +110,7 @@ def test_state_function_matches_rule_for_any_batching(small_group):
         # Cut only between different arrival times, as replay files do.
         candidates = [i for i in range(1, len(rows)) if rows[i]["arrival_time"] != rows[i - 1]["arrival_time"]]
         cuts = sorted(rng.sample(candidates, min(len(candidates), rng.randrange(0, 5))))
-        got = run(rows, cuts, small_group=small_group)
+        got = run(rows, cuts)
         expected = brute_force(imps, clicks, TTL)
         assert len(got) == len(expected)
         for r in got.itertuples():
@@ -117,7 +118,7 @@ def test_state_function_matches_rule_for_any_batching(small_group):
             assert (r.status, bool(r.waited), seq) == expected[r.seq]
 
 
-def test_hot_request_id_batch_is_vectorised():
+def test_hot_request_id_batch_takes_seconds():
     rng = random.Random(3)
     n = 200_000
     rows = []
@@ -136,3 +137,27 @@ def test_hot_request_id_batch_is_vectorised():
     out = list(make_state_function(300_000)(("k",), iter([frame]), FakeState()))
     assert time.time() - start < 20
     assert sum(len(o) for o in out) > 0
+
+
+@pytest.mark.parametrize("size", [6, 300])
+def test_every_click_gets_one_outcome_out_of_order(size):
+    rng = random.Random(size)
+    for _ in range(10):
+        _, clicks, rows = make_events(rng, size, size)
+        rng.shuffle(rows)
+        got = run(rows, sorted(rng.sample(range(1, len(rows)), 4)), in_order=False)
+        assert sorted(got["seq"]) == sorted(c[0] for c in clicks)
+
+
+@pytest.mark.parametrize("copies", [1, 100])
+def test_late_click_prefers_the_impression_before_it_in_its_batch(copies):
+    def event(kind, seq, time, arrival):
+        return dict.fromkeys(EVENT_FEED_COLUMNS) | {
+            "kind": kind, "seq": seq, "request_id": "k", "arrival_time": arrival, f"{kind}_time": time,
+        }
+
+    first = [event("impression", 1, 5000, 5000)]
+    late = [event("impression", 2, 4000, 4000), *[event("click", 10 + i, 4500, 4500) for i in range(copies)]]
+    got = run(first + late, [1], ttl=300_000, in_order=False)
+    assert len(got) == copies
+    assert set(got["status"]) == {"attributed"} and set(got["impression_seq"]) == {2}
