@@ -40,6 +40,19 @@ def _absent(t: Column) -> Column:
     return t.isNull() | (t == "VOID")
 
 
+def _nothing_follows(body: Column) -> Column:
+    """Whether a text that starts with a JSON object ends with it.
+
+    Spark's parser stops after the first value.  Inner braces are rare, so most
+    bodies are told by their shape.  The others are parsed again inside an array
+    and as a member before another one: text after the object breaks at least one.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit(',"end":1}')))
+    alone = listed.isNotNull() & F.coalesce(F.try_variant_get(member, "$.end", "int") == 1, F.lit(False))
+    return F.when(body.rlike(r"^\s*\{[^{}]*\}\s*$"), F.lit(True)).otherwise(alone)
+
+
 def decode_bodies(df: DataFrame, kind: str = "kind", body: str = "body", arrival: str = "arrival_time") -> DataFrame:
     """Add ``status`` and the typed event columns to rows of JSON bodies.
 
@@ -57,9 +70,7 @@ def decode_bodies(df: DataFrame, kind: str = "kind", body: str = "body", arrival
     staged = df.select(
         "*",
         v.alias("_v"),
-        # Spark's parser stops after the first value, so text after the closing
-        # brace is checked separately.
-        (v.isNotNull() & keys.isNotNull() & F.col(body).rlike(r"\}\s*$")).alias("_object"),
+        (v.isNotNull() & keys.isNotNull() & _nothing_follows(F.col(body))).alias("_object"),
         (F.size(F.array_except(keys, F.coalesce(allowed, F.array().cast("array<string>")))) > 0).alias("_unknown"),
     )
     vv = F.col("_v")
@@ -72,6 +83,7 @@ def decode_bodies(df: DataFrame, kind: str = "kind", body: str = "body", arrival
         F.try_variant_get(vv, f"$.{_wire('impression_time')}", "decimal(38,18)").alias("_d_impression_time"),
         F.try_variant_get(vv, f"$.{_wire('click_time')}", "decimal(38,18)").alias("_d_click_time"),
         F.try_variant_get(vv, f"$.{_wire('advertiser_cost')}", "double").alias("_cost"),
+        F.try_variant_get(vv, f"$.{_wire('advertiser_cost')}", "string").alias("_cost_text"),
         *[F.coalesce(F.try_variant_get(vv, f"$.{_wire(n)}", "string"), F.lit("")).alias(f"_s_{n}") for n in STRING_FIELDS],
     )
     types = {name: F.col(f"_t_{name}") for name in WIRE_NAMES}
@@ -99,7 +111,9 @@ def decode_bodies(df: DataFrame, kind: str = "kind", body: str = "body", arrival
     click_time_ok, click_time = whole_time("click_time")
     cost_t = types["advertiser_cost"]
     cost = F.col("_cost")
-    cost_ok = _absent(cost_t) | ((cost_t.rlike(_NUMERIC) | (cost_t == "STRING")) & cost.isNotNull())
+    # A cast would also take Java's type suffixes, as in 1.5d.
+    number_text = (cost_t == "STRING") & ~F.coalesce(F.col("_cost_text"), F.lit("")).rlike(r"[0-9.][dDfF]\s*$")
+    cost_ok = _absent(cost_t) | ((cost_t.rlike(_NUMERIC) | number_text) & cost.isNotNull())
 
     values_ok = strings_ok & F.when(is_imp, imp_time_ok & cost_ok).otherwise(click_time_ok)
     request_id = F.col("_s_request_id")

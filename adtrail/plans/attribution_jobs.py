@@ -9,14 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtrail import schemas
 from adtrail.functions import validation
 from adtrail.operators.attribution import ads_from_outcomes, attribute
 from adtrail.operators.latest import latest_per_key
 from adtrail.plans import inputs
 from adtrail.plans.inputs import ACCEPTED_EVENTS_SQL, outcomes_sql
 from adtrail.schemas import IMPRESSION_COLUMNS, IMPRESSION_PAYLOAD, OUTCOME_COLUMNS
+from adtrail.session import run_dir
 from adtrail.settings import CLICK_TTL_MS
 from adtrail.sources import tables
+from adtrail.sources.stores import VersionedTable
 
 
 def outcomes(spark: SparkSession, data_dir: str, ttl_ms: int = CLICK_TTL_MS, keep_choice: bool = False) -> DataFrame:
@@ -33,8 +36,9 @@ def ads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last accepted impression per request id, with its seq and arrival."""
+    # Redelivered copies do not change a maximum, so they need not be removed first.
     return latest_per_key(
-        inputs.impressions(spark, data_dir),
+        inputs.impression_rows(spark, data_dir),
         "request_id",
         ["arrival_time", "seq"],
         IMPRESSION_COLUMNS[1:] + ["seq", "arrival_time"],
@@ -182,9 +186,13 @@ WHERE request_id NOT IN (SELECT request_id FROM imp)"""
 )
 
 
-def split_unmatched_clicks(spark: SparkSession, data_dir: str, now: int | None = None) -> DataFrame:
+def split_unmatched_clicks(
+    spark: SparkSession, data_dir: str, now: int | None = None, out_root: str | None = None
+) -> DataFrame:
     """At a moment ``now``, each click without an impression yet: retry or expired.
 
+    The clicks to retry are also written as the next version of the pending-click
+    table under ``out_root`` (by default a new folder of the shared work folder).
     ``now`` defaults to the greatest arrival time of both tables.
     """
     imps = inputs.impressions(spark, data_dir)
@@ -201,7 +209,7 @@ def split_unmatched_clicks(spark: SparkSession, data_dir: str, now: int | None =
     clicks = clicks.where(F.col("arrival_time") <= now_col).withColumn("_now", now_col)
     seen = imps.where(F.col("arrival_time") <= now_col).select("request_id").distinct()
     unmatched = clicks.join(seen, "request_id", "left_anti")
-    return unmatched.select(
+    split = unmatched.select(
         "seq",
         "request_id",
         "click_time",
@@ -210,6 +218,13 @@ def split_unmatched_clicks(spark: SparkSession, data_dir: str, now: int | None =
         .otherwise(F.lit("expired"))
         .alias("state"),
     )
+    root = out_root or run_dir(spark, "unmatched_clicks")
+    done = VersionedTable(spark, f"{root}/split")
+    result = done.read(done.write(split))
+    VersionedTable(spark, f"{root}/pending_clicks", schemas.CLICK_EVENT).write(
+        result.where("state = 'retry'").drop("state")
+    )
+    return result
 
 
 SPLIT_UNMATCHED_CLICKS_SQL = (

@@ -41,19 +41,19 @@ def floor_to(ms: str, width: int) -> Column:
 def ctr_by_ad(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ad: requests shown (by the last impression) and how many became that ad's clicks."""
     shown = latest_impressions(spark, data_dir).select("request_id", "ad_id")
-    clicked = ads(spark, data_dir).select("request_id", F.col("ad_id").alias("_ad_id"))
+    clicked = ads(spark, data_dir).select("request_id", F.struct("ad_id").alias("_clicked"))
     joined = shown.join(clicked, "request_id", "left")
     return joined.groupBy("ad_id").agg(
         F.count(F.lit(1)).alias("impressions"),
-        F.count(F.when(F.col("_ad_id") == F.col("ad_id"), 1)).alias("clicked"),
+        F.count_if(F.col("_clicked") == F.struct("ad_id")).alias("clicked"),
     ).withColumn("ctr", F.col("clicked") / F.col("impressions"))
 
 
 CTR_BY_AD_SQL = (
     outcomes_sql()
     + """
-SELECT l.ad_id, count(*) AS impressions, count(CASE WHEN a.ad_id = l.ad_id THEN 1 END) AS clicked,
-       count(CASE WHEN a.ad_id = l.ad_id THEN 1 END) / count(*) AS ctr
+SELECT l.ad_id, count(*) AS impressions, count(CASE WHEN a.request_id IS NOT NULL AND a.ad_id IS NOT DISTINCT FROM l.ad_id THEN 1 END) AS clicked,
+       count(CASE WHEN a.request_id IS NOT NULL AND a.ad_id IS NOT DISTINCT FROM l.ad_id THEN 1 END) / count(*) AS ctr
 FROM latest l LEFT JOIN ads a ON a.request_id = l.request_id GROUP BY l.ad_id"""
 )
 
@@ -337,9 +337,9 @@ def delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return agg.select(
         "requests",
-        (F.col("requests") / ((F.col("_hi") - F.col("_lo")) / F.lit(1000.0))).alias("requests_per_s"),
-        (F.col("_cf") / F.col("requests")).alias("click_first_share"),
-        (F.col("_inc") / F.col("requests")).alias("incomplete_share"),
+        F.try_divide("requests", (F.col("_hi") - F.col("_lo")) / F.lit(1000.0)).alias("requests_per_s"),
+        F.try_divide("_cf", "requests").alias("click_first_share"),
+        F.try_divide("_inc", "requests").alias("incomplete_share"),
         "min_gap_ms",
         "max_gap_ms",
     )
