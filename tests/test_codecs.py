@@ -1,8 +1,6 @@
 """JSON and protobuf codecs.
 
-The request bodies and byte strings below are made up for the tests, except
-the worked example impression and click, whose values and encoded click
-bytes are the published example of the event format.
+The request bodies, events and byte strings below are made up for the tests.
 """
 
 from __future__ import annotations
@@ -18,18 +16,19 @@ from adtrail.functions import protobuf
 from adtrail.functions.json_codec import decode_bodies, proto3_json
 from adtrail.schemas import IMPRESSION_COLUMNS
 
-EXAMPLE_CLICK_BYTES = "0a0131109a91b6eb8c2d"
+# Field 1: text of one byte; field 2: the varint of 300.
+CLICK_BYTES = "0a016210ac02"
 
-IMPRESSION_ROW = ("1", "1", "real madrid", 0.99, "1", "one football", 1549634688459)
+IMPRESSION_ROW = ("r1", "ad7", "winter boots", 0.25, "app3", "trail maps", 1700000000000)
 IMPRESSION_SCHEMA = (
     "request_id string, ad_id string, ad_title string, advertiser_cost double, app_id string, "
     "app_title string, impression_time long"
 )
 
 
-def test_click_encoding_matches_published_bytes(spark):
-    df = spark.createDataFrame([("1", 1549634734234)], "request_id string, click_time long")
-    assert df.select(protobuf.encode_click()).first()[0].hex() == EXAMPLE_CLICK_BYTES
+def test_click_encoding_matches_known_bytes(spark):
+    df = spark.createDataFrame([("b", 300)], "request_id string, click_time long")
+    assert df.select(protobuf.encode_click()).first()[0].hex() == CLICK_BYTES
 
 
 def test_impression_round_trip_through_protobuf_library(spark):
@@ -38,10 +37,10 @@ def test_impression_round_trip_through_protobuf_library(spark):
     msg = protobuf._message_classes()["Impression"]()
     msg.ParseFromString(value)
     assert (msg.request_id, msg.ad_title, msg.advertiser_cost, msg.impression_time) == (
-        "1",
-        "real madrid",
-        0.99,
-        1549634688459,
+        "r1",
+        "winter boots",
+        0.25,
+        1700000000000,
     )
     assert value == msg.SerializeToString()
 
@@ -82,7 +81,7 @@ def test_double_bits(spark):
 @pytest.mark.parametrize(
     "kind,hexvalue,status,key,time",
     [
-        ("click", EXAMPLE_CLICK_BYTES, "accepted", "1", 1549634734234),
+        ("click", CLICK_BYTES, "accepted", "b", 300),
         ("click", "0a0531", "malformed", None, None),
         ("click", "0a013110", "malformed", None, None),
         ("click", "0a01311501000000", "accepted", "1", 0),
@@ -92,7 +91,7 @@ def test_double_bits(spark):
         ("click", "0a013110ffffffffffffffff7f", "accepted", "1", 2**63 - 1),
         ("click", "0a013110808080808080808080 01".replace(" ", ""), "bad_value", None, None),
         ("impression", "0a013138ffffffffffffffffff01", "bad_value", None, None),
-        ("other", EXAMPLE_CLICK_BYTES, "malformed", None, None),
+        ("other", CLICK_BYTES, "malformed", None, None),
     ],
 )
 def test_decode_cases(spark, kind, hexvalue, status, key, time):
@@ -158,8 +157,8 @@ def test_proto3_json_export_decodes_back(spark):
     bodies = df.select(F.lit(1).cast("long").alias("seq"), F.lit(2**62).cast("long").alias("arrival_time"),
                        F.lit("impression").alias("kind"), proto3_json(IMPRESSION_COLUMNS).alias("body"), "request_id")
     back = {r.request_id: r for r in decode_bodies(bodies).collect()}
-    assert back["1"].status == "accepted" and back["1"].impression_time == 1549634688459
-    assert back["1"].advertiser_cost == 0.99 and back["1"].ad_title == "real madrid"
+    assert back["r1"].status == "accepted" and back["r1"].impression_time == 1700000000000
+    assert back["r1"].advertiser_cost == 0.25 and back["r1"].ad_title == "winter boots"
     assert back["2"].status == "accepted" and back["2"].ad_id == "" and back["2"].impression_time == 5
 
 
