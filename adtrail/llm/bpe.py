@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from adtrail.session import table_path
 
 #: Pieces and words a Python worker remembers before it starts afresh; they bound its memory, never its results.
-KNOWN_PIECES = 300_000
+KNOWN_PIECES = 1_000_000
 KNOWN_WORDS = 800_000
 
 #: No pair left to merge.
@@ -180,16 +180,32 @@ class Encoder:
             out.append(b"".join([known[word] for word in words]))
         return out
 
+    def _learn(self, new: set[str]) -> None:
+        """Encode new pieces.  A full stop or comma after a word is a word of its own, so both are looked up apart."""
+        known, ends = self.known, []
+        for piece in new:
+            word = piece.rstrip(".,")
+            if word != piece and word and word[-1].isalnum():
+                ends.append((piece, word))
+        plain = new.difference([piece for piece, _ in ends]).union([word for _, word in ends]).difference(known)
+        plain = list(plain)
+        marks = list({piece[len(word) :] for piece, word in ends})
+        ids = self.encode_new([*marks, *[" " + piece for piece in plain]])
+        known.update(zip(plain, ids[len(marks) :]))
+        mark_ids = dict(zip(marks, ids))
+        for piece, word in ends:
+            known[piece] = known[word] + mark_ids[piece[len(word) :]]
+
     def _plain(self, text: str) -> bytes:
         first, *rest = pieces(text)
         known = self.known
-        new = list(set(rest).difference(known))
-        if len(known) + len(new) > KNOWN_PIECES:
+        new = set(rest).difference(known)
+        if len(known) + 2 * len(new) > KNOWN_PIECES:
             known.clear()
-            new = list(set(rest))
-        start, *ids = self.encode_new([first, *[" " + piece for piece in new]])
-        known.update(zip(new, ids))
-        return start + b"".join(map(known.__getitem__, rest))
+            new = set(rest)
+        if new:
+            self._learn(new)
+        return self.encode_new([first])[0] + b"".join(map(known.__getitem__, rest))
 
     def encode(self, text: str) -> bytes:
         special = [s for s in self.special if s in text]
