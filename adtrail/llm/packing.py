@@ -3,8 +3,8 @@
 Best-fit decreasing packs each partition on its own.  Dual feasible functions
 then give a lower bound on the sequences any packing of the partition needs; a
 partition that meets its bound is certified and done.  Partitions with a gap
-release the documents of their unfilled sequences, exchange them, and pack
-again, until all are certified or an exchange saves nothing.
+release the documents of their unfilled sequences, exchange them in larger
+partitions, and pack again, until all are certified or an exchange saves nothing.
 """
 
 from __future__ import annotations
@@ -29,10 +29,10 @@ from adtrail.session import run_dir, table_path
 SEQUENCE_TOKENS = 1024
 #: The id that ends each document.
 END_ID = 2
-#: Pieces packed together in one task, about; bounds its memory.
+#: Pieces packed together in one task at first, about.
 GROUP_PIECES = 50_000
-#: Exchanges tried at most.
-EXCHANGES = 6
+#: Rounds of packing at most.  Partitions double from one to the next, so this bounds a task's memory too.
+ROUNDS = 5
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _PLACED = PIECES + ", sequence_id long, offset long, filled long, certified boolean"
@@ -159,8 +159,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces: int =
     ]
     loose, used = pieces.where(F.col("length") < capacity), None
     count = loose.count()
-    for exchange in range(EXCHANGES):
-        groups = max(1, math.ceil(count / group_pieces))
+    for exchange in range(ROUNDS):
+        groups = max(1, math.ceil(count / (group_pieces << exchange)))
         path = f"{base}/exchange-{exchange}"
         _pack_groups(loose.select(*columns), groups, exchange, capacity).write.parquet(path)
         placed = spark.read.parquet(path)
