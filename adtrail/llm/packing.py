@@ -1,8 +1,9 @@
 """Packing of tokenised documents into training sequences of fixed length.
 
 Best-fit decreasing packs each partition on its own.  Dual feasible functions
-then give a lower bound on the sequences any packing of the partition needs; a
-partition that meets its bound is certified and done.  Partitions with a gap
+then give a lower bound on the sequences any packing needs.  While there are several
+partitions, one is certified if it meets the bound by volume alone, which no
+exchange could lower; the last one, if it meets the best bound.  Partitions with a gap
 release the documents of their unfilled sequences, exchange them in larger
 partitions, and pack again, until all are certified or an exchange saves nothing.
 """
@@ -123,6 +124,11 @@ def bins_needed(lengths: np.ndarray, capacity: int) -> int:
 
 
 def _pack_groups(pieces: DataFrame, groups: int, exchange: int, capacity: int) -> DataFrame:
+    def done(lengths: np.ndarray, used: int) -> bool:
+        # Beside others, a partition may need more only for want of their short documents.
+        least = bins_needed(lengths, capacity) if groups == 1 else -(-int(lengths.sum()) // capacity)
+        return used == least
+
     def pack(frame: pd.DataFrame) -> pd.DataFrame:
         lengths = frame["length"].to_numpy()
         group = int(frame["group"].iloc[0])
@@ -132,7 +138,7 @@ def _pack_groups(pieces: DataFrame, groups: int, exchange: int, capacity: int) -
             sequence_id=(((exchange << 32) + group) * (1 << 20) + bins) * 2,
             offset=offsets,
             filled=filled[bins],
-            certified=len(filled) == bins_needed(lengths, capacity),
+            certified=done(lengths, len(filled)),
         )
 
     # Rows are numbered as read from their files, so repeated documents spread like any others.
