@@ -19,7 +19,7 @@ ANCHORS = (
     "au", "aux", "ce", "dans", "de", "des", "du", "elle", "en", "est", "et", "il", "la", "le", "les", "ou", "par", "pas", "pour", "que", "qui", "sur", "un", "une",
     "auf", "das", "dem", "den", "der", "die", "ein", "eine", "es", "für", "ist", "mit", "nicht", "sie", "und", "von", "zu",
     "como", "con", "del", "el", "los", "las", "no", "para", "por", "se", "su", "y",
-)
+)
 #: Content words in a signature.
 CHAIN = 2
 
