@@ -4,14 +4,22 @@ Common words occur everywhere in running text but rarely in menus and other
 boilerplate.  Each one anchors a signature: itself and the next content words.
 Edits change only the signatures they touch, so the share of common signatures
 (Jaccard) tells how alike two texts are.  Everything runs as Spark expressions.
+
+Sets of signatures that are much alike are found without comparing all: such sets
+have similar sizes, and share one of their rarest signatures.  So sets are
+partitioned by size and rare signature, and only those that meet are compared.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adtrail.llm.components import connected_components
 from adtrail.llm.expressions import let
+from adtrail.session import run_dir
 
 #: Frequent function words of English, French, German and Spanish.
 ANCHORS = (
@@ -22,6 +30,10 @@ ANCHORS = (
 )
 #: Content words in a signature.
 CHAIN = 2
+#: Share of common signatures that makes two texts near copies.
+MIN_LIKENESS = 0.8
+#: Classes of signatures that are counted together to tell rare ones from common ones.
+COUNTED_CLASSES = 1 << 14
 
 
 def signatures(text: Column, chain: int = CHAIN) -> Column:
@@ -70,3 +82,79 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when((F.size(a) == 0) & (F.size(b) == 0), F.lit(1.0)).otherwise(
         let(common, lambda c: c / (F.size(a) + F.size(b) - c))
     )
+
+
+def _rarest(sets: DataFrame, least: float) -> Column:
+    """The rarest signatures of a set, of which two sets share one if their likeness is ``least`` or more.
+
+    Any fixed order of signatures would do; with common ones last, few sets meet.
+    """
+    classes = sets.sparkSession.range(COUNTED_CLASSES).select(F.col("id").cast("int").alias("class"))
+    found = sets.select(F.explode("signatures").alias("signature"))
+    counts = found.groupBy((F.col("signature") % COUNTED_CLASSES).alias("class")).count()
+    ordered = F.array_sort(F.collect_list(F.struct("class", F.coalesce("count", F.lit(0)).alias("count"))))
+    # A constant in the plan: its size is that of the classes, whatever the input.
+    row = classes.join(counts, "class", "left").agg(F.array_join(F.transform(ordered, lambda c: c["count"].cast("string")), ","))
+    counted = F.split(F.lit(row.first()[0]), ",").cast("array<bigint>")
+    ranked = F.transform("signatures", lambda s: F.struct(F.get(counted, s % COUNTED_CLASSES).alias("count"), s.alias("signature")))
+    # All but the signatures that a like set must share, and one more.
+    taken = F.size("signatures") - F.ceil(F.size("signatures") * least - 1e-9) + 1
+    return F.slice(F.array_sort(ranked), 1, taken.cast("int"))["signature"]
+
+
+def _alike(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``, and the size of b's set) whose sets are alike enough."""
+    first = sets.select(F.col("node").alias("a"), F.col("signatures").alias("of_a"))
+    second = sets.select(F.col("node").alias("b"), F.col("signatures").alias("of_b"))
+    size = F.size("of_a")
+    possible = F.least(size, "size") >= F.greatest(size, "size") * least - 1e-9
+    near = likeness(F.col("of_a"), F.col("of_b")) >= least - 1e-9
+    return pairs.distinct().join(first, "a").where(possible).join(second, "b").where(near).select("a", "b")
+
+
+def with_classes(signed: DataFrame, least: float = MIN_LIKENESS) -> DataFrame:
+    """Add ``class_id``, the smallest doc_id reachable over texts with a likeness of ``least`` or more.
+
+    Takes ``doc_id`` and ``signatures``; other columns stay as they are.  Texts without
+    signatures form one class.  A null doc_id keeps its row; it names no class and
+    links no others, but joins the class of rows with equal signatures.
+
+    Sets that meet in a partition are first compared with one of them, its leader.
+    Only those left outside the leader's class are compared with the others, so a
+    large group of near copies costs one comparison each and no link is missed.
+    """
+    spark = signed.sparkSession
+    base = run_dir(spark, "signatures")
+
+    def written(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{base}/{name}")
+        return spark.read.parquet(f"{base}/{name}")
+
+    signed = written(signed.drop("class_id").withColumn("set_key", F.xxhash64("signatures")), "signed")
+    sets = written(
+        signed.groupBy("set_key").agg(F.min("doc_id").cast("long").alias("node"), F.any_value("signatures").alias("signatures")),
+        "sets",
+    )
+    named = sets.where("node IS NOT NULL AND size(signatures) > 0")
+    # Sizes of like sets lie in the same band or in neighbouring ones.
+    band = F.floor(F.log(F.size("signatures")) / -math.log(least * 0.99))
+    cells = named.select(
+        "node", F.size("signatures").alias("size"), band.alias("band"), F.explode(_rarest(named, least)).alias("signature")
+    ).select("node", "size", F.explode(F.array(*[F.xxhash64("signature", F.col("band") + k) for k in (0, 1)])).alias("cell"))
+    leaders = cells.groupBy("cell").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last")
+    met = written(cells.join(leaders.drop("last"), "cell").where("node != leader"), "met")
+    links = written(_alike(met.select(F.col("leader").alias("a"), F.col("node").alias("b"), "size"), named, least), "links")
+
+    found = connected_components(links)
+    classes = lambda node, name: found.select(F.col("node").alias(node), F.col("component").alias(name))
+    placed = met.join(classes("node", "own"), "node", "left").join(classes("leader", "led"), "leader", "left")
+    placed = placed.select("cell", "node", "size", F.coalesce("own", "node").alias("own"), F.coalesce("led", "leader").alias("led"))
+    outside = placed.where("own != led").select("cell", F.col("node").alias("a"), F.col("own").alias("a_own"), F.col("size").alias("a_size"))
+    similar = F.least("a_size", "size") >= F.greatest("a_size", "size") * least - 1e-9
+    # Two outsiders meet once; an outsider and a member of the leader's class, too.
+    once = (F.col("own") == F.col("led")) | (F.col("a") < F.col("node"))
+    others = outside.join(placed, "cell").where((F.col("a_own") != F.col("own")) & similar & once)
+    more = _alike(others.select("a", F.col("node").alias("b"), "size"), named, least)
+    final = connected_components(links.unionByName(written(more, "more")))
+    labels = sets.join(final, "node", "left").select("set_key", F.coalesce("component", "node").alias("class_id"))
+    return signed.join(labels, "set_key").drop("set_key")

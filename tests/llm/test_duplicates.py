@@ -87,3 +87,27 @@ def test_signatures(spark):
     a, b = signed.where("i = 1").select(F.col("s").alias("a")), signed.select("i", F.col("s").alias("b"))
     near = {r.i: r[1] for r in b.join(a, F.lit(True)).select("i", spotsigs.likeness(F.col("a"), F.col("b"))).collect()}
     assert near[2] == 1 and near[7] == 0 and near[4] == 0
+
+
+@pytest.mark.parametrize("least", [0.8, 0.5])
+def test_classes_of_near_copies(spark, least):
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(60)]
+    prose = lambda n: [w for _ in range(n) for w in ("the", rng.choice(words), rng.choice(words))]
+    rows: list[tuple[int | None, str | None]] = [(900, None), (901, ""), (902, "%"), (None, "the one"), (903, "the one"), (None, None)]
+    for base in range(6):
+        text = prose(rng.randrange(5, 60))
+        for copy in range(12):  # each copy changes the one before, so the ends of a chain differ much
+            rows.append((base * 100 + copy, " ".join(text)))
+            for _ in range(rng.randrange(0, 3)):
+                text[rng.randrange(len(text))] = rng.choice(words)
+    signed = spark.createDataFrame(rows, "doc_id long, text string").withColumn("signatures", spotsigs.signatures(F.col("text")))
+    sets = [(r.doc_id, frozenset(r.signatures)) for r in signed.collect()]
+    near = lambda a, b: a == b or (len(a | b) > 0 and len(a & b) >= least * len(a | b) - 1e-9)
+    group = {s: min(i for i, t in sets if t == s and i is not None) for _, s in sets}
+    for _ in range(len(group)):
+        group = {s: min(g for t, g in group.items() if near(s, t)) for s in group}
+    got = spotsigs.with_classes(signed, least).select("doc_id", "class_id").collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(str((i, group[s])) for i, s in sets)
+    assert 6 < len(set(group.values())) < len(group)
+    assert spotsigs.with_classes(signed.limit(0)).count() == 0
