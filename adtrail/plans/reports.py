@@ -331,15 +331,15 @@ def delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("first_any").alias("_lo"),
         F.max("last_any").alias("_hi"),
         F.count(F.when(both & (F.col("fc") < F.col("fi")), 1)).alias("_cf"),
-        F.count(F.when(~both, 1)).alias("_inc"),
+        F.count(F.when(both, 1)).alias("_both"),
         F.min(gap).alias("min_gap_ms"),
         F.max(gap).alias("max_gap_ms"),
     )
     return agg.select(
         "requests",
         F.try_divide("requests", (F.col("_hi") - F.col("_lo")) / F.lit(1000.0)).alias("requests_per_s"),
-        F.try_divide("_cf", "requests").alias("click_first_share"),
-        F.try_divide("_inc", "requests").alias("incomplete_share"),
+        F.try_divide("_cf", "_both").alias("click_first_share"),
+        F.try_divide(F.col("requests") - F.col("_both"), "requests").alias("incomplete_share"),
         "min_gap_ms",
         "max_gap_ms",
     )
@@ -355,7 +355,7 @@ per AS (SELECT request_id, min(CASE WHEN k = 'i' THEN arrival_time END) AS fi,
 span AS (SELECT max(arrival_time) - min(arrival_time) AS s FROM (SELECT arrival_time FROM imp UNION ALL
                                                                   SELECT arrival_time FROM clk))
 SELECT count(*) AS requests, count(*) / ((SELECT s FROM span) / 1000.0) AS requests_per_s,
-       count(CASE WHEN fc < fi THEN 1 END) / count(*) AS click_first_share,
+       count(CASE WHEN fc < fi THEN 1 END) / count(fi + fc) AS click_first_share,
        count(CASE WHEN fi IS NULL OR fc IS NULL THEN 1 END) / count(*) AS incomplete_share,
        min(abs(fi - fc)) AS min_gap_ms, max(abs(fi - fc)) AS max_gap_ms
 FROM per"""
