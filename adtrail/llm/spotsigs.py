@@ -34,6 +34,8 @@ CHAIN = 2
 MIN_LIKENESS = 0.8
 #: Classes of signatures that are counted together to tell rare ones from common ones.
 COUNTED_CLASSES = 1 << 14
+#: Members of its leader's class that a set tries before it meets all others.
+TRIED_MEMBERS = 16
 
 
 def signatures(text: Column, chain: int = CHAIN) -> Column:
@@ -120,8 +122,9 @@ def with_classes(signed: DataFrame, least: float = MIN_LIKENESS) -> DataFrame:
     links no others, but joins the class of rows with equal signatures.
 
     Sets that meet in a partition are first compared with one of them, its leader.
-    Only those left outside the leader's class are compared with the others, so a
-    large group of near copies costs one comparison each and no link is missed.
+    Those left outside the leader's class try a few more members of it, and only the
+    ones still outside are compared with all others.  So most of a large group of near
+    copies takes few comparisons each, and no link between classes is missed.
     """
     spark = signed.sparkSession
     base = run_dir(spark, "signatures")
@@ -145,15 +148,25 @@ def with_classes(signed: DataFrame, least: float = MIN_LIKENESS) -> DataFrame:
     met = written(cells.join(leaders.drop("last"), "cell").where("node != leader"), "met")
     links = written(_alike(met.select(F.col("leader").alias("a"), F.col("node").alias("b"), "size"), named, least), "links")
 
-    found = connected_components(links)
-    classes = lambda node, name: found.select(F.col("node").alias(node), F.col("component").alias(name))
-    placed = met.join(classes("node", "own"), "node", "left").join(classes("leader", "led"), "leader", "left")
-    placed = placed.select("cell", "node", "size", F.coalesce("own", "node").alias("own"), F.coalesce("led", "leader").alias("led"))
-    outside = placed.where("own != led").select("cell", F.col("node").alias("a"), F.col("own").alias("a_own"), F.col("size").alias("a_size"))
+    def placed(links: DataFrame) -> DataFrame:
+        """The sets that met, with their own class and that of their leader."""
+        found = connected_components(links)
+        classes = lambda node, name: found.select(F.col("node").alias(node), F.col("component").alias(name))
+        known = met.join(classes("node", "own"), "node", "left").join(classes("leader", "led"), "leader", "left")
+        return known.select("cell", "node", "size", F.coalesce("own", "node").alias("own"), F.coalesce("led", "leader").alias("led"))
+
+    # Most sets outside their leader's class are near another member of it: try a few.
+    known = placed(links)
+    some = known.where("own = led").groupBy("cell", F.pmod(F.xxhash64("node"), F.lit(TRIED_MEMBERS))).agg(F.min("node").alias("a"))
+    tried = known.where("own != led").join(some, "cell").select("a", F.col("node").alias("b"), "size")
+    links = links.unionByName(written(_alike(tried, named, least), "tried"))
+
+    known = placed(links)
+    outside = known.where("own != led").select("cell", F.col("node").alias("a"), F.col("own").alias("a_own"), F.col("size").alias("a_size"))
     similar = F.least("a_size", "size") >= F.greatest("a_size", "size") * least - 1e-9
     # Two outsiders meet once; an outsider and a member of the leader's class, too.
     once = (F.col("own") == F.col("led")) | (F.col("a") < F.col("node"))
-    others = outside.join(placed, "cell").where((F.col("a_own") != F.col("own")) & similar & once)
+    others = outside.join(known, "cell").where((F.col("a_own") != F.col("own")) & similar & once)
     more = _alike(others.select("a", F.col("node").alias("b"), "size"), named, least)
     final = connected_components(links.unionByName(written(more, "more")))
     labels = sets.join(final, "node", "left").select("set_key", F.coalesce("component", "node").alias("class_id"))
