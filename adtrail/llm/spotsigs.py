@@ -142,8 +142,13 @@ def with_classes(signed: DataFrame, least: float = MIN_LIKENESS) -> DataFrame:
     # Sizes of like sets lie in the same band or in neighbouring ones.
     band = F.floor(F.log(F.size("signatures")) / -math.log(least * 0.99))
     cells = named.select(
-        "node", F.size("signatures").alias("size"), band.alias("band"), F.explode(_rarest(named, least)).alias("signature")
-    ).select("node", "size", F.explode(F.array(*[F.xxhash64("signature", F.col("band") + k) for k in (0, 1)])).alias("cell"))
+        "node", F.size("signatures").alias("size"), band.alias("band"), F.posexplode(_rarest(named, least)).alias("at", "signature")
+    )
+    above = F.explode(F.array(F.lit(0), F.lit(1))).alias("above")
+    cells = cells.select("*", above).select(
+        # Signatures from this one on: two sets that share no rarer one have no more in common.
+        "node", "size", (F.col("size") - F.col("at")).alias("rest"), "above", F.xxhash64("signature", F.col("band") + F.col("above")).alias("cell")
+    )
     leaders = cells.groupBy("cell").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last")
     met = written(cells.join(leaders.drop("last"), "cell").where("node != leader"), "met")
     links = written(_alike(met.select(F.col("leader").alias("a"), F.col("node").alias("b"), "size"), named, least), "links")
@@ -153,7 +158,7 @@ def with_classes(signed: DataFrame, least: float = MIN_LIKENESS) -> DataFrame:
         found = connected_components(links)
         classes = lambda node, name: found.select(F.col("node").alias(node), F.col("component").alias(name))
         known = met.join(classes("node", "own"), "node", "left").join(classes("leader", "led"), "leader", "left")
-        return known.select("cell", "node", "size", F.coalesce("own", "node").alias("own"), F.coalesce("led", "leader").alias("led"))
+        return known.select("cell", "node", "size", "rest", "above", F.coalesce("own", "node").alias("own"), F.coalesce("led", "leader").alias("led"))
 
     # Most sets outside their leader's class are near another member of it: try a few.
     known = placed(links)
@@ -162,12 +167,12 @@ def with_classes(signed: DataFrame, least: float = MIN_LIKENESS) -> DataFrame:
     links = links.unionByName(written(_alike(tried, named, least), "tried"))
 
     known = placed(links)
-    outside = known.where("own != led").select("cell", F.col("node").alias("a"), F.col("own").alias("a_own"), F.col("size").alias("a_size"))
-    similar = F.least("a_size", "size") >= F.greatest("a_size", "size") * least - 1e-9
-    # Two outsiders meet once; an outsider and a member of the leader's class, too.
-    once = (F.col("own") == F.col("led")) | (F.col("a") < F.col("node"))
-    others = outside.join(known, "cell").where((F.col("a_own") != F.col("own")) & similar & once)
-    more = _alike(others.select("a", F.col("node").alias("b"), "size"), named, least)
+    outside = known.where("own != led").select("cell", *[F.col(c).alias(f"a_{c}") for c in ("node", "own", "size", "rest", "above")])
+    enough = F.least("a_rest", "rest") >= (F.col("a_size") + F.col("size")) * (least / (1 + least)) - 1e-9
+    # Two outsiders meet once, an outsider and a member of the leader's class too; sets of one band meet in that band.
+    once = ((F.col("own") == F.col("led")) | (F.col("a_node") < F.col("node"))) & (F.col("a_above") + F.col("above") < 2)
+    others = outside.join(known, "cell").where((F.col("a_own") != F.col("own")) & enough & once)
+    more = _alike(others.select(F.col("a_node").alias("a"), F.col("node").alias("b"), "size"), named, least)
     final = connected_components(links.unionByName(written(more, "more")))
     labels = sets.join(final, "node", "left").select("set_key", F.coalesce("component", "node").alias("class_id"))
     return signed.join(labels, "set_key").drop("set_key")
