@@ -77,6 +77,7 @@ def attribute(
     now: int | Column | None = None,
     slice_ms: int = ASOF_SLICE_MS,
     keep_choice: bool = False,
+    impression_columns: list[str] = IMPRESSION_PAYLOAD,
 ) -> DataFrame:
     """One outcome row per click.
 
@@ -87,11 +88,13 @@ def attribute(
     unresolved clicks are pending until their TTL ends.  With ``keep_choice`` the chosen impression's
     ``impression_arrival`` and ``impression_seq`` are kept as well, and
     ``next_arrival``, the arrival of the first impression after the click.
+    ``impression_columns`` are the impression's columns to return, ``impression_time``
+    among them; name only those needed, since all of them are shuffled.
     """
     if now is not None:
         impressions = impressions.where(F.col("arrival_time") <= now)
         clicks = clicks.where(F.col("arrival_time") <= now)
-    found = nearest_impressions(impressions, clicks, IMPRESSION_PAYLOAD, slice_ms)
+    found = nearest_impressions(impressions, clicks, impression_columns, slice_ms)
     decided = choose(found, ttl_ms, now)
     extra = [c for c in clicks.columns if c not in OUTCOME_COLUMNS]
     chosen = F.col("_chosen")
@@ -100,7 +103,7 @@ def attribute(
         "request_id",
         "click_time",
         "arrival_time",
-        *[chosen[c].alias(c) for c in IMPRESSION_PAYLOAD],
+        *[chosen[c].alias(c) for c in impression_columns],
         "status",
         "waited",
         *extra,

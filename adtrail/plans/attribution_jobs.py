@@ -22,10 +22,20 @@ from adtrail.sources import tables
 from adtrail.sources.stores import VersionedTable
 
 
-def outcomes(spark: SparkSession, data_dir: str, ttl_ms: int = CLICK_TTL_MS, keep_choice: bool = False) -> DataFrame:
-    """Outcome of every accepted click over the complete input."""
+def outcomes(
+    spark: SparkSession,
+    data_dir: str,
+    ttl_ms: int = CLICK_TTL_MS,
+    keep_choice: bool = False,
+    impression_columns: list[str] = IMPRESSION_PAYLOAD,
+) -> DataFrame:
+    """Outcome of every accepted click over the complete input, with the impression columns named."""
     return attribute(
-        inputs.impression_rows(spark, data_dir), inputs.click_rows(spark, data_dir), ttl_ms=ttl_ms, keep_choice=keep_choice
+        inputs.impression_rows(spark, data_dir),
+        inputs.click_rows(spark, data_dir),
+        ttl_ms=ttl_ms,
+        keep_choice=keep_choice,
+        impression_columns=impression_columns,
     )
 
 
@@ -119,7 +129,8 @@ BUILD_AD_INDEX_SQL = outcomes_sql() + "\nSELECT * FROM ads"
 
 def outcome_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Click counts per (status, waited): what the retry loop used to log."""
-    return outcomes(spark, data_dir).groupBy("status", "waited").agg(F.count(F.lit(1)).alias("clicks"))
+    found = outcomes(spark, data_dir, impression_columns=["impression_time"])
+    return found.groupBy("status", "waited").agg(F.count(F.lit(1)).alias("clicks"))
 
 
 OUTCOME_AUDIT_SQL = outcomes_sql() + "\nSELECT status, waited, count(*) AS clicks FROM outcomes GROUP BY ALL"
@@ -128,7 +139,7 @@ OUTCOME_AUDIT_SQL = outcomes_sql() + "\nSELECT status, waited, count(*) AS click
 def invalid_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched pairs dropped by the causality check: click dated before its impression."""
     return (
-        outcomes(spark, data_dir)
+        outcomes(spark, data_dir, impression_columns=["impression_time", "ad_id", "app_id"])
         .where(F.col("status") == "invalid")
         .select(
             "seq",

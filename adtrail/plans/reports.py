@@ -158,7 +158,7 @@ SELECT * FROM (
 def click_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact delay percentiles (impression to click) of attributed clicks per UTC day."""
     delays = (
-        outcomes(spark, data_dir)
+        outcomes(spark, data_dir, impression_columns=["impression_time"])
         .where(F.col("status") == "attributed")
         .select(utc_day("click_time").alias("day"), (F.col("click_time") - F.col("impression_time")).alias("delay"))
     )
@@ -181,7 +181,7 @@ FROM d GROUP BY day"""
 def approx_click_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate delay quantiles per app from a bounded-memory quantile summary."""
     delays = (
-        outcomes(spark, data_dir)
+        outcomes(spark, data_dir, impression_columns=["impression_time", "app_id"])
         .where(F.col("status") == "attributed")
         .select("app_id", (F.col("click_time") - F.col("impression_time")).alias("delay"))
     )
@@ -192,7 +192,7 @@ def approx_click_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def wait_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long early clicks waited for their impression, per hour of click arrival."""
-    waited = outcomes(spark, data_dir, keep_choice=True).where(
+    waited = outcomes(spark, data_dir, keep_choice=True, impression_columns=["impression_time"]).where(
         F.col("waited") & F.col("status").isin("attributed", "invalid")
     )
     wait = F.col("impression_arrival") - F.col("arrival_time")
@@ -213,7 +213,7 @@ FROM outcomes WHERE waited AND status IN ('attributed', 'invalid') GROUP BY ALL"
 
 def expired_clicks_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks that never found their impression in time, per hour of click time."""
-    expired = outcomes(spark, data_dir).where(F.col("status") == "expired")
+    expired = outcomes(spark, data_dir, impression_columns=["impression_time"]).where(F.col("status") == "expired")
     return expired.groupBy(floor_to("click_time", HOUR_MS).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("expired"), F.countDistinct("request_id").alias("distinct_requests")
     )
@@ -230,7 +230,7 @@ FROM outcomes WHERE status = 'expired' GROUP BY ALL"""
 
 def missed_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expired clicks whose impression did arrive, only too late."""
-    missed = outcomes(spark, data_dir, keep_choice=True).where(
+    missed = outcomes(spark, data_dir, keep_choice=True, impression_columns=["impression_time"]).where(
         (F.col("status") == "expired") & F.col("next_arrival").isNotNull()
     )
     return missed.select(
@@ -264,7 +264,7 @@ def ttl_sensitivity(spark: SparkSession, data_dir: str, ttls: list[int] | None =
     """
     ttls = ttls or TTL_STEPS_MS
     clicks = inputs.click_rows(spark, data_dir)
-    found = nearest_impressions(inputs.impression_rows(spark, data_dir), clicks, IMPRESSION_PAYLOAD)
+    found = nearest_impressions(inputs.impression_rows(spark, data_dir), clicks, ["impression_time"])
     per_ttl = found.withColumn("ttl_ms", F.explode(F.array(*[F.lit(t).cast("long") for t in ttls])))
     rows = choose(per_ttl, F.col("ttl_ms"), None).select("ttl_ms", "request_id", "status")
     return rows.groupBy("ttl_ms").agg(
@@ -652,7 +652,7 @@ def pending_backlog_by_hour(spark: SparkSession, data_dir: str, ttl_ms: int = CL
     click counts in every hour its wait overlaps; a wait is at most the TTL
     long, so each click spans one or two hours.
     """
-    out = outcomes(spark, data_dir, ttl_ms=ttl_ms, keep_choice=True)
+    out = outcomes(spark, data_dir, ttl_ms=ttl_ms, keep_choice=True, impression_columns=["impression_time"])
     until = F.when(F.col("status") == "expired", F.col("click_time") + F.lit(ttl_ms)).otherwise(
         F.col("impression_arrival")
     )
@@ -696,7 +696,7 @@ def invalid_share_by_app(spark: SparkSession, data_dir: str) -> DataFrame:
     A high share points at device clocks or click injection in that app.
     ``waited`` counts the clicks that arrived before their impression.
     """
-    matched = outcomes(spark, data_dir).where(F.col("status").isin("attributed", "invalid"))
+    matched = outcomes(spark, data_dir, impression_columns=["impression_time", "app_id"]).where(F.col("status").isin("attributed", "invalid"))
     agg = matched.groupBy("app_id").agg(
         F.count(F.lit(1)).alias("clicks"),
         F.count(F.when(F.col("status") == "invalid", 1)).alias("invalid"),

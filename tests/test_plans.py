@@ -40,3 +40,9 @@ def test_attribution_has_one_large_exchange(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" not in plan
     assert "Window" in plan
+
+
+@pytest.mark.parametrize("name", ["outcome_audit", "invalid_clicks"])
+def test_lookup_leaves_out_columns_the_report_does_not_use(spark, name):
+    df = getattr(attribution_jobs, name)(spark, os.path.join(data_root(), "sf0.001"))
+    assert "ad_title" not in df._jdf.queryExecution().executedPlan().toString()
