@@ -16,12 +16,13 @@ one window partition:
 
 1. Slice summaries: per ``(request_id, slice)`` the last and the first
    impression, and whether the slice holds clicks.  A partial aggregation,
-   so only one row per slice and map task is shuffled.
+   so only one row per slice and map task is shuffled.  Ids with one event
+   each gain nothing from it, so pass only the impression columns needed.
 2. Carry: a window per request id over its slice summaries hands every slice
    with clicks the last impression of all earlier slices and the first
    impression of all later slices.  A hot request id has one row per slice
    it spans, bounded by its time range, not by its event count.
-3. The one large shuffle: impressions, clicks and the carried impressions
+3. The shuffle of all events: impressions, clicks and the carried impressions
    (as extra rows, outside the slice's own time range so they sort first or
    last) go to ``(request_id, slice)`` partitions, where running
    ``last(..., ignorenulls)`` windows over growing frames (linear time) give
