@@ -17,6 +17,7 @@ from adtrail.operators.sketches import heavy_hitters
 from adtrail.plans import attribution_jobs, reports, store_jobs, topic_jobs
 from adtrail.plans.inputs import ACCEPTED_EVENTS_SQL, outcomes_sql
 from adtrail.sources.stores import BatchParts, VersionedTable
+from tests import wire_format
 from tests.conftest import data_root, duck
 
 
@@ -97,16 +98,15 @@ def test_microbatch_replay_matches_batch_by_batch_loop(spark, small):
         assert (r.status, r.resolved_batch, r.lookups, r.impression_time) == expected[r.seq]
 
 
-def test_topic_decode_matches_protobuf_library(spark, small):
+def test_topic_decode_matches_wire_format(spark, small):
     records = pd.read_parquet(os.path.join(small, "topic_records.parquet"))
     records = records.drop_duplicates(["topic", "partition", "offset"])
     got = topic_jobs.decode_topic_records(spark, small).toPandas().set_index(["topic", "partition", "offset"])
     assert len(got) == len(records)
     for rec in records.itertuples():
-        expect = protobuf._decode_one(rec.topic, rec.value)
         row = got.loc[(rec.topic, rec.partition, rec.offset)]
-        assert row.status == expect[0]
-        assert (row.request_id if isinstance(row.request_id, str) else None) == expect[1]
+        found = tuple(None if pd.isna(row[c]) else row[c] for c in ["status", *wire_format.COLUMNS])
+        assert found == wire_format.read_event(rec.topic, rec.value)
 
 
 def test_encoded_events_decode_back(spark, small):
