@@ -16,6 +16,7 @@ from adtrail.plans.ingest_jobs import INGEST_COLUMNS, topic_values
 from adtrail.plans.topic_jobs import DECODED_COLUMNS, decode_records
 from adtrail.settings import MICRO_BATCH_MS
 from adtrail.sources.stores import BatchParts
+from adtrail.sources.topics import dedup_records
 from adtrail.streaming.sinks import query_name
 
 
@@ -74,17 +75,24 @@ class TopicDecoder:
             "topic", "partition", "offset", "arrival_time", "value", "status"
         ).write.mode("overwrite").parquet(self.quarantine.path(batch_id))
 
-    def start(self, records: DataFrame, checkpoint: str, trigger_ms: int = MICRO_BATCH_MS, available_now: bool = False, delay: str = "1 hour") -> StreamingQuery:
-        """Redelivered records (same topic, partition and offset) are dropped within ``delay`` of event time."""
-        deduped = records.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
-        writer = deduped.writeStream.queryName(query_name("decode_topics")).option("checkpointLocation", checkpoint).foreachBatch(self.process_batch)
+    def start(self, records: DataFrame, checkpoint: str, trigger_ms: int = MICRO_BATCH_MS, available_now: bool = False) -> StreamingQuery:
+        """Decode every record, however late: topic partitions need not advance together."""
+        writer = records.writeStream.queryName(query_name("decode_topics")).option("checkpointLocation", checkpoint).foreachBatch(self.process_batch)
         return _trigger(writer, trigger_ms, available_now).start()
 
-    def result(self) -> DataFrame:
-        ids = self.decoded.batches()
+    def _merged(self, parts: BatchParts) -> DataFrame:
+        """Rows of all batches; a record redelivered in a later batch counts once."""
+        ids = parts.batches()
         if not ids:
             raise FileNotFoundError(f"nothing decoded under {self.root}")
-        return self.spark.read.parquet(*[self.decoded.path(b) for b in ids]).select(*DECODED_COLUMNS)
+        return dedup_records(self.spark.read.parquet(*[parts.path(b) for b in ids]))
+
+    def result(self) -> DataFrame:
+        return self._merged(self.decoded).select(*DECODED_COLUMNS)
+
+    def quarantined(self) -> DataFrame:
+        """Records that were not accepted, raw, with their status."""
+        return self._merged(self.quarantine)
 
 
 # ---------------------------------------------------------------- receiver

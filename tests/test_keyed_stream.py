@@ -1,10 +1,13 @@
-"""The keyed streaming jobs over small made-up feeds that arrive out of order or are replayed."""
+"""Streaming jobs over small made-up feeds that arrive out of order or are replayed."""
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import functions as F
 
 from adtrail import schemas
+from adtrail.streaming.feeds import TopicDecoder
 from adtrail.streaming.keyed_attribution import KeyedAttribution, closing_event
 from adtrail.streaming.sources import EVENT_FEED, file_stream
 from adtrail.streaming.store import StreamingStore
@@ -49,3 +52,22 @@ def test_replaying_a_compaction_batch_changes_nothing(spark, tmp_path):
     store.process_batch(batches[3], 3)
     assert store.current().collect() == before and store.versions.versions() == versions == [1, 3]
     assert store.current().where(F.col("ad_id") == "ad3").count() == 1
+
+
+def test_late_topic_records_are_decoded_once(spark, tmp_path):
+    at = lambda hour: datetime.datetime(2026, 1, 2, hour, tzinfo=datetime.timezone.utc)
+    good, bad = b"\x0a\x01a\x10\x05", b"\x0a\x09a"  # request id "a" at time 5; a made-up value that is cut short
+    batches = [
+        [("click", 0, 0, at(20), good), ("click", 0, 1, at(21), bad)],
+        [("click", 0, 2, at(22), good)],
+        # Another partition, many hours behind, and both records of the first batch again.
+        [("click", 1, 0, at(3), good), ("click", 1, 1, at(4), bad), ("click", 0, 0, at(20), good), ("click", 0, 1, at(21), bad)],
+    ]
+    feed = str(tmp_path / "feed")
+    job = TopicDecoder(spark, str(tmp_path / "out"))
+    for rows in batches:
+        spark.createDataFrame(rows, schemas.TOPIC_RECORD).coalesce(1).write.mode("append").parquet(feed)
+        job.start(file_stream(spark, feed, schemas.TOPIC_RECORD, 1), str(tmp_path / "checkpoint"), available_now=True).awaitTermination()
+    got = sorted((r.partition, r.offset, r.status) for r in job.result().collect())
+    assert got == [(0, 0, "accepted"), (0, 1, "malformed"), (0, 2, "accepted"), (1, 0, "accepted"), (1, 1, "malformed")]
+    assert sorted((r.partition, r.offset) for r in job.quarantined().collect()) == [(0, 1), (1, 1)]
