@@ -2,8 +2,11 @@
 
 Common words occur everywhere in running text but rarely in menus and other
 boilerplate.  Each one anchors a signature: itself and the next content words.
-Edits change only the signatures they touch, so the share of common signatures
-(Jaccard) tells how alike two texts are.  Everything runs as Spark expressions.
+Tables, lists and other languages have long stretches without a common word.  There
+each word that no anchor reaches makes a signature with the words before it, so that
+every word of a text counts.  Edits change only the signatures they touch, so the
+share of common signatures (Jaccard) tells how alike two texts are.  Everything runs
+as Spark expressions.
 
 Sets of signatures that are much alike are found without comparing all: such sets
 have similar sizes, and share one of their rarest signatures.  So sets are
@@ -41,9 +44,10 @@ TRIED_MEMBERS = 16
 def signatures(text: Column, chain: int = CHAIN) -> Column:
     """The sorted set of signatures of a text, as array<int> hashes.
 
-    The start of a text counts as an anchor too, so every text with a word has a
-    signature; one without words but not empty has its own hash.  A null or empty
-    text has none.
+    The start of a text counts as an anchor too.  A word that lies more than ``chain``
+    words behind the last anchor makes a signature with the ``chain`` words before it.
+    So every word is in a signature; a text without words but not empty has its own
+    hash.  A null or empty text has none.
     """
     text = F.coalesce(text, F.lit(""))
     words = F.filter(F.split(F.lower(text), r"[\s\p{Punct}]+"), lambda w: w != "")
@@ -57,7 +61,16 @@ def signatures(text: Column, chain: int = CHAIN) -> Column:
         def chains(v: Column) -> Column:
             # Before the j-th anchor, at word i, stand i - j content words.
             following = lambda at: [F.get(v["content"], at + k) for k in range(chain)]
+            # Words out of reach of the anchor at word i, up to the next anchor.
+            first = lambda i: i + chain + 1
+            end = lambda j: F.coalesce(F.get(v["places"], j), F.size(w))
+            none = F.expr("cast(array() as array<int>)")
+            unreached = lambda i, j: F.when(first(i) < end(j), F.sequence(first(i), end(j) - 1)).otherwise(none)
             return F.concat(
+                F.transform(
+                    F.flatten(F.transform(F.concat(F.array(F.lit(-1)), v["places"]), unreached)),
+                    lambda i: F.xxhash64(*[F.get(w, i - k) for k in range(chain, -1, -1)]),
+                ),
                 F.array(F.xxhash64(F.lit(""), *following(F.lit(0)))),
                 F.transform(v["places"], lambda i, j: F.xxhash64(F.get(w, i), *following(i - j))),
             )

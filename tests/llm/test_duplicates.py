@@ -89,6 +89,20 @@ def test_signatures(spark):
     assert near[2] == 1 and near[7] == 0 and near[4] == 0
 
 
+def test_every_word_changes_the_signatures(spark):
+    rng = random.Random(7)
+    numbers = [str(rng.randrange(10**6)) for _ in range(40)]
+    texts = [numbers, numbers[:20] + ["the"] + numbers[20:], ["talo", "on", "vanha", "mutta", "katto", "uusi"]]
+    rows = [(t, i, " ".join(words[:i] + ["other"] + words[i + 1 :])) for t, words in enumerate(texts) for i in range(len(words))]
+    rows += [(t, -1, " ".join(words)) for t, words in enumerate(texts)]
+    rows += [(t, -2, " ".join(words[:2])) for t, words in enumerate(texts)]
+    signed = spark.createDataFrame(rows, "t int, i int, text string").select("t", "i", spotsigs.signatures(F.col("text")).alias("s")).collect()
+    whole = {r.t: set(r.s) for r in signed if r.i == -1}
+    assert all(set(r.s) != whole[r.t] for r in signed if r.i != -1)
+    # One word touches few of them, so edited copies stay alike.
+    assert all(len(set(r.s) & whole[0]) >= len(whole[0]) - 3 for r in signed if r.t == 0 and r.i >= 0)
+
+
 @pytest.mark.parametrize("least", [0.8, 0.5])
 def test_classes_of_near_copies(spark, least):
     rng = random.Random(5)
