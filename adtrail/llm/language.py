@@ -55,7 +55,8 @@ _PAD, _NEW = 0, 1
 
 
 def build_model(references: dict[str, bytes]) -> Model:
-    """Turn reference texts into parsing tables."""
+    """Turn reference texts into parsing tables; a language with an empty one is left out."""
+    references = {language: text for language, text in references.items() if text}
     symbols = sorted(set().union(*references.values())) if references else []
     classes = np.full(256, _NEW, np.uint8)
     classes[symbols] = np.arange(2, 2 + len(symbols))
@@ -113,8 +114,10 @@ def learn(documents: DataFrame, training: Column) -> Model:
     labelled = documents.where(training & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     chosen = labelled.select("doc_id", "lang").withColumn("rank", rank).where(F.col("rank") <= SAMPLE_DOCUMENTS)
     ids = [row.doc_id for row in chosen.select("doc_id").distinct().collect()]
+    # Runs of ASCII other than letters shrink first: a text may begin with a long table of numbers.
+    letters = F.ltrim(F.regexp_replace("text", r"[\x00-@\[-`{-\x7F]+", " "))
     sample = labelled.where(F.col("doc_id").isin(ids)).select(
-        "lang", "doc_id", F.substring("text", 1, SAMPLE_BYTES_EACH).alias("text")
+        "lang", "doc_id", F.substring(letters, 1, SAMPLE_BYTES_EACH).alias("text")
     )
     texts: dict[str, list[bytes]] = defaultdict(list)
     for row in sorted(sample.distinct().collect()):

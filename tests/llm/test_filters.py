@@ -30,6 +30,16 @@ def test_languages_are_told_apart_on_rows_held_out(spark):
     assert {r.lang_pred for r in language.with_language(documents.withColumn("lang", F.lit(None).cast("string"))).collect()} == {"und"}
 
 
+def test_texts_that_begin_with_a_long_table_teach_their_language(spark):
+    rng = random.Random(5)
+    rows = [(i, " ".join(rng.choices(WORDS["en"], k=30)), "en") for i in range(40)]
+    rows += [(i, "12 % " * 1000 + " ".join(rng.choices(WORDS["de"], k=60)), "de") for i in range(40, 60)]
+    rows += [(100, " ".join(WORDS["de"]), None), (101, " ".join(WORDS["en"]), None)]
+    got = {r.doc_id: r.lang_pred for r in language.with_language(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert got[100] == "de" and got[101] == "en"
+    assert language.build_model({"en": b"the", "de": b""}).languages == ["en"]
+
+
 def test_url_parts_rules_and_verdicts(spark):
     urls = {
         "HTTP://A.Example.NET/en/x?q#f": ("a.example.net", "/en/x", "example.net/en/", "allow"),
