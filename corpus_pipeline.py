@@ -20,11 +20,15 @@ def _with_text(documents: DataFrame, text, columns: list[str]) -> DataFrame:
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language (null text or no letter) and fill in missing language labels."""
+    """Drop documents in no language (null text or no letter) and fill in missing language labels.
+
+    A label stays missing if there are none to learn languages from.
+    """
     model = spark.sparkContext.broadcast(language.learn(docs, ~language.held_out()))
-    found = docs.withColumn("_found", language.identify(F.col("text"), model)["language"])
-    kept = found.where(F.col("_found") != language.UNKNOWN)
-    return kept.withColumn("lang", F.coalesce("lang", "_found")).select(docs.columns)
+    kept = docs.where(F.col("text").rlike(r"\p{L}"))
+    found = kept.withColumn("_found", language.identify(F.col("text"), model)["language"])
+    known = F.when(F.col("_found") != language.UNKNOWN, F.col("_found"))
+    return found.withColumn("lang", F.coalesce("lang", known)).select(docs.columns)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

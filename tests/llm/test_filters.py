@@ -8,6 +8,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from adtrail.llm import chat, language, secret_scan, topk, url_filter
 
 WORDS = {
@@ -40,6 +41,13 @@ def test_texts_that_begin_with_a_long_table_teach_their_language(spark):
     assert language.build_model({"en": b"the", "de": b""}).languages == ["en"]
 
 
+def test_documents_stay_without_any_language_label(spark):
+    rows = [(1, "the red fox", None), (2, None, None), (3, "12 %", None), (4, "der Fuchs", None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = corpus_pipeline.known_languages(spark, documents, "").collect()
+    assert sorted((r.doc_id, r.lang) for r in got) == [(1, None), (4, None)]
+
+
 def test_url_parts_rules_and_verdicts(spark):
     urls = {
         "HTTP://A.Example.NET/en/x?q#f": ("a.example.net", "/en/x", "example.net/en/", "allow"),
