@@ -24,7 +24,7 @@ MIN_BYTES = 100
 #: Bytes in the strings that anchors are chosen from.
 ANCHOR_BYTES = 32
 #: Bytes of regions whose suffixes are sorted together.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 #: Different regions from which on a group is cut finer.
 LARGE_GROUP = 5_000
 
@@ -146,23 +146,32 @@ def _cut_finer(length: int, band: int = 8):
     return run
 
 
+def _sort(keys: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of ``keys`` (all below ``limit``) in their order, and the sorted keys."""
+    bits = len(keys).bit_length()
+    if limit << bits > 1 << 64:
+        order = np.argsort(keys)
+        return order, keys[order]
+    # Key and place fit one number, and numbers sort much faster than places.
+    packed = np.sort((keys << np.uint64(bits)) | np.arange(len(keys), dtype=np.uint64))
+    return (packed & np.uint64((1 << bits) - 1)).astype(np.int64), packed >> np.uint64(bits)
+
+
 def suffix_order(data: np.ndarray, length: int) -> np.ndarray:
     """Places of ``data`` (bytes, taken as a ring) in the order of the ``length`` bytes or more that follow."""
-    ring = np.resize(data, len(data) + 7).astype(np.uint64)
-    keys = np.zeros(len(data), np.uint64)
-    for i in range(8):
-        keys = (keys << np.uint64(8)) | ring[i : i + len(data)]
-    span = 8
-    while True:
-        order = np.argsort(keys)
-        if span >= length:
-            return order
-        ordered = keys[order]
-        ranks = np.empty(len(data), np.uint64)
-        ranks[order] = np.concatenate(([0], np.cumsum(ordered[1:] != ordered[:-1]))).astype(np.uint64)
+    count, span = len(data), 5
+    ring = np.resize(data, count + span - 1).astype(np.uint64)
+    keys = np.zeros(count, np.uint64)
+    for i in range(span):
+        keys = (keys << np.uint64(8)) | ring[i : i + count]
+    order, ordered = _sort(keys, 1 << 8 * span)
+    while span < length:
+        ranks = np.empty(count, np.uint64)
+        ranks[order] = np.cumsum(np.concatenate(([False], ordered[1:] != ordered[:-1])), dtype=np.uint64)
         step = min(span, length - span)
-        keys = ranks * np.uint64(len(data)) + np.roll(ranks, -step)
+        order, ordered = _sort(ranks * np.uint64(count) + np.roll(ranks, -step), count * count)
         span += step
+    return order
 
 
 def prefix_boundaries(data: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
@@ -173,8 +182,8 @@ def prefix_boundaries(data: np.ndarray, order: np.ndarray, length: int) -> np.nd
     that are one byte longer, which lie one backward step away.
     """
     count = len(data)
-    rank = np.empty(count, np.int64)
-    rank[order] = np.arange(count)
+    rank = np.empty(count, np.int32)
+    rank[order] = np.arange(count, dtype=np.int32)
     shorter = rank[(order + 1) % count]  # the suffix without its first byte
     longer = rank[order - 1]  # the backward step, to the suffix with one more byte
     firsts = data[order]
@@ -183,16 +192,21 @@ def prefix_boundaries(data: np.ndarray, order: np.ndarray, length: int) -> np.nd
     # Most neighbours stay neighbours without their first byte; only the others need a comparison.
     apart = np.flatnonzero(np.concatenate(([False], np.diff(shorter) != 1)) & ~boundary)
     follows = np.concatenate(([False], np.diff(shorter) == 1))
+    left, right = shorter[apart - 1], shorter[apart]
+    marks = boundary.astype(np.int32)
+    interval = np.empty_like(marks)
     for _ in range(1, length):
-        interval = np.cumsum(boundary, dtype=np.int32)
+        np.cumsum(marks, out=interval)
         moved = longer[new]
         moved = moved[follows[moved] & ~boundary[moved]]
-        parted = interval[shorter[apart]] != interval[shorter[apart - 1]]
+        parted = interval[left] != interval[right]
         new = np.concatenate((moved, apart[parted]))
         if not len(new):
             break
         boundary[new] = True
-        apart = apart[~parted]
+        marks[new] = 1
+        if parted.any():
+            apart, left, right = apart[~parted], left[~parted], right[~parted]
     return boundary
 
 
