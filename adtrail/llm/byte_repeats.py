@@ -14,10 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtrail.session import run_dir, table_path
+from adtrail.session import table_path
+from adtrail.sources.scratch import Scratch
 
 #: Bytes that must be equal in a row.
 MIN_BYTES = 100
@@ -25,8 +26,8 @@ MIN_BYTES = 100
 ANCHOR_BYTES = 32
 #: Bytes of regions whose suffixes are sorted together.
 BLOCK_BYTES = 1 << 18
-#: Different regions from which on a group is cut finer.
-LARGE_GROUP = 5_000
+#: Anchors in more documents than this have their regions cut finer.
+COMMON_ANCHOR = 5_000
 
 _DOC = ["doc_id", "text_key"]
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
@@ -79,8 +80,8 @@ def _find_anchors(length: int):
                     repeats.append(counts > 1)
             taken = pa.array(np.concatenate(rows))
             yield pa.RecordBatch.from_arrays(
-                [*(batch[k].take(taken) for k in _DOC), pa.array(np.concatenate(anchors)), pa.array(np.concatenate(repeats))],
-                [*_DOC, "anchor", "again"],
+                [batch["doc_id"].take(taken), pa.array(np.concatenate(anchors)), pa.array(np.concatenate(repeats))],
+                ["doc_id", "anchor", "again"],
             )
 
     return run
@@ -97,12 +98,12 @@ def _shared_regions(data: bytes, shared: np.ndarray, length: int) -> list[tuple[
 
 
 def _cut_regions(length: int):
-    names = [*_DOC, "start", "key", "region"]
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+    names = [*_DOC, "start", "key", "region", "common"]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.bool_()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text_key, text, shared in zip(*(batch[c] for c in (*_DOC, "text", "shared"))):
+            for doc_id, text_key, text, shared, common in zip(*(batch[c] for c in (*_DOC, "text", "shared", "common"))):
                 data = text.as_buffer().to_pybytes()
                 found = _shared_regions(data, shared.values.to_numpy(), length)
                 if not found:
@@ -110,7 +111,7 @@ def _cut_regions(length: int):
                 keys, starts, stops = zip(*found)
                 columns = [
                     [doc_id.as_py()] * len(found), [text_key.as_py()] * len(found), starts, keys,
-                    [data[a:b] for a, b in zip(starts, stops)],
+                    [data[a:b] for a, b in zip(starts, stops)], np.isin(keys, common.values.to_numpy()),
                 ]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
@@ -118,24 +119,29 @@ def _cut_regions(length: int):
 
 
 def _cut_finer(length: int, band: int = 8):
-    """Cut regions of one anchor by what the strings hold at a nearly fixed distance from it.
+    """Cut regions of common anchors by what their strings hold at a nearly fixed distance from it.
 
     All strings whose anchor lies in one band of ``band`` offsets have ``length - band + 1``
-    bytes in common with it; these name the finer group.
+    bytes in common with it; these name the finer group.  Other regions stay whole.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, starts, keys, regions = [], [], [], []
-            for row, (start, region) in enumerate(zip(batch["start"].to_pylist(), batch["region"].to_pylist())):
-                places, _ = _anchors(region, length)
-                offsets = places - np.arange(len(places))
-                values = _hashes(region, length - band + 1)[places - offsets // band * band].view(np.int64)
-                for a, b in zip(*(r.tolist() for r in _runs(values))):
+            for row, (start, key, region, common) in enumerate(
+                zip(*(batch[c].to_pylist() for c in ("start", "key", "region", "common")))
+            ):
+                pieces = [(key, 0, len(region))]
+                if common:
+                    places, _ = _anchors(region, length)
+                    offsets = places - np.arange(len(places))
+                    values = _hashes(region, length - band + 1)[places - offsets // band * band].view(np.int64)
+                    pieces = [(int(values[a]), a, b + length - 1) for a, b in zip(*(r.tolist() for r in _runs(values)))]
+                for value, a, b in pieces:
                     rows.append(row)
                     starts.append(start + a)
-                    keys.append(int(values[a]))
-                    regions.append(region[a : b + length - 1])
+                    keys.append(value)
+                    regions.append(region[a:b])
             taken = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [*(batch[k].take(taken) for k in _DOC), pa.array(starts, pa.int64()), pa.array(keys, pa.int64()),
@@ -249,7 +255,8 @@ def _match(length: int):
         docs, keys, starts, _, regions = zip(*block)
         spans = _repeats(list(regions), list(zip(docs, keys, starts)), length)
         return pa.RecordBatch.from_arrays(
-            [pa.array(docs, pa.int64()), pa.array(keys, pa.int64()), pa.array(spans, _SPANS)], [*_DOC, "spans"]
+            [pa.array(docs, pa.int64()), pa.array(keys, pa.int64()), pa.array(starts, pa.int64()), pa.array(spans, _SPANS)],
+            [*_DOC, "start", "spans"],
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -268,26 +275,27 @@ def _match(length: int):
 
 
 def _keep(length: int):
-    """Cut the removed bytes: whole shared regions, but for those that occur here first."""
+    """Cut the removed bytes: whole shared regions, but for those that occur here first, and spans of these."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, gone, runs, kept = [], [], [], []
-            for text, shared, firsts, spans in zip(*(batch[c] for c in ("text", "shared", "firsts", "spans"))):
+            for text, text_key, shared, firsts in zip(*(batch[c] for c in ("text", "text_key", "shared", "firsts"))):
                 data = text.as_buffer().to_pybytes() if text.is_valid else b""
                 stays = np.ones(len(data), bool)
                 if shared.is_valid:
-                    known = set(firsts.as_py() or ())
+                    own = [f for f in firsts.as_py() or () if f["text_key"] == text_key.as_py()]
+                    known = {f["start"] for f in own}
                     for _, start, stop in _shared_regions(data, shared.values.to_numpy(), length):
                         if start not in known:
                             stays[start:stop] = False
-                for span in spans.as_py() or ():
-                    stays[span["start"] : span["stop"]] = False
+                    for span in (span for f in own for span in f["spans"]):
+                        stays[span["start"] : span["stop"]] = False
                 sizes.append(len(data))
                 gone.append(len(data) - int(stays.sum()))
                 runs.append(int(np.count_nonzero(np.diff(np.concatenate(([1], stays.view(np.int8)))) == -1)))
                 kept.append(np.frombuffer(data, np.uint8)[stays].tobytes() if gone[-1] else data)
-            given = batch.drop_columns(["shared", "firsts", "spans"])
+            given = batch.drop_columns(["text_key", "shared", "firsts"])
             yield pa.RecordBatch.from_arrays(
                 [*given.columns, *(pa.array(c, pa.int64()) for c in (sizes, gone, runs)), pa.array(kept, pa.binary())],
                 [*given.schema.names, "n_bytes", "n_removed", "n_spans", "kept"],
@@ -306,41 +314,32 @@ def without_repeated_bytes(documents: DataFrame, length: int = MIN_BYTES) -> Dat
     document.  Rows without a doc_id neither lose bytes nor cause a loss.  Other columns
     stay as they are, but for those named like new ones.
     """
-    spark = documents.sparkSession
-    base = run_dir(spark, "byte_repeats")
-    documents = documents.drop("n_bytes", "n_removed", "n_spans", "kept", "shared", "firsts", "spans", "text_key")
+    scratch = Scratch(documents.sparkSession, "byte_repeats")
+    documents = documents.drop("n_bytes", "n_removed", "n_spans", "kept", "shared", "common", "firsts", "text_key")
     keyed = documents.withColumn("text_key", F.xxhash64("text"))
     source = keyed.select(F.col("doc_id").cast("long"), "text_key", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    doc = "doc_id long, text_key long"
-
-    source.mapInArrow(_find_anchors(length), f"{doc}, anchor long, again boolean").write.parquet(f"{base}/anchors")
-    anchors = spark.read.parquet(f"{base}/anchors")
-    several = F.bool_or("again") | (F.min(F.struct(*_DOC)) < F.max(F.struct(*_DOC)))
-    shared = anchors.groupBy("anchor").agg(several.alias("several")).where("several").select("anchor")
-    anchors.join(shared, "anchor").groupBy(_DOC).agg(F.collect_set("anchor").alias("shared")).write.parquet(f"{base}/shared")
-    chosen = spark.read.parquet(f"{base}/shared")
-
-    place: Column = F.struct(*_DOC, "start")
-    region = f"{doc}, start long, key long, region binary"
-    cut = source.join(chosen, _DOC).mapInArrow(_cut_regions(length), region)
+
+    anchors = scratch.keep(source.mapInArrow(_find_anchors(length), "doc_id long, anchor long, again boolean"), "anchors")
+    counts = anchors.groupBy("anchor").agg(F.count("*").alias("documents"), F.bool_or("again").alias("again"))
+    shared = counts.where("documents > 1 OR again").select("anchor", (F.col("documents") > COMMON_ANCHOR).alias("large"))
+    lists = F.collect_list("anchor").alias("shared"), F.collect_list(F.when(F.col("large"), F.col("anchor"))).alias("common")
+    chosen = scratch.keep(anchors.join(shared, "anchor").groupBy("doc_id").agg(*lists), "shared")
+    scratch.drop("anchors")
+
+    place = "doc_id long, text_key long, start long"
+    cut = source.join(chosen, "doc_id").mapInArrow(_cut_regions(length), f"{place}, key long, region binary, common boolean")
     # A region that many documents share is compared once, at its first place.
-    once = cut.groupBy("key", "region").agg(F.min(place).alias("first")).select("first.*", "key", "region")
-    once.write.parquet(f"{base}/regions")
-    regions = spark.read.parquet(f"{base}/regions")
-    large = regions.groupBy("key").count().where(F.col("count") > LARGE_GROUP).select("key")
-    small = regions.join(large, "key", "left_anti").select(*_DOC, "start", "key", "region")
-    finer = regions.join(large, "key", "left_semi").select(*_DOC, "start", "key", "region").mapInArrow(_cut_finer(length), region)
-    grouped = small.unionByName(finer).repartition("key").sortWithinPartitions("key")
-    matched = grouped.mapInArrow(_match(length), f"{doc}, spans array<struct<start long, stop long>>")
-
-    spans = (
-        matched.where(F.size("spans") > 0)
-        .select(*_DOC, F.lit(None).cast("long").alias("start"), "spans")
-        .unionByName(regions.select(*_DOC, "start", F.lit(None).cast(matched.schema["spans"].dataType).alias("spans")))
-        .groupBy(_DOC)
-        .agg(F.collect_list("start").alias("firsts"), F.flatten(F.collect_list("spans")).alias("spans"))
+    once = cut.groupBy("key", "region").agg(F.min(F.struct(*_DOC, "start")).alias("first"), F.bool_or("common").alias("common"))
+    grouped = (
+        once.select("first.*", "key", "region", "common")
+        .mapInArrow(_cut_finer(length), f"{place}, key long, region binary")
+        .repartition("key")
+        .sortWithinPartitions("key")
     )
-    joined = keyed.join(chosen, _DOC, "left").join(spans, _DOC, "left").select(*documents.columns, "shared", "firsts", "spans")
+    firsts = scratch.keep(grouped.mapInArrow(_match(length), f"{place}, spans array<struct<start long, stop long>>"), "firsts")
+    firsts = firsts.groupBy("doc_id").agg(F.collect_list(F.struct("text_key", "start", "spans")).alias("firsts"))
+    removed = chosen.drop("common").join(firsts, "doc_id", "left")
+    joined = keyed.join(removed, "doc_id", "left").select(*documents.columns, "text_key", "shared", "firsts")
     given = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema.fields)
     return joined.mapInArrow(_keep(length), f"{given}, n_bytes long, n_removed long, n_spans long, kept binary")
 

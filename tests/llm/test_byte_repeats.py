@@ -36,9 +36,9 @@ def test_boundaries_equal_common_prefixes():
         assert byte_repeats.prefix_boundaries(data, order, 12).tolist()[1:] == expected[1:]
 
 
-@pytest.mark.parametrize("large_group", [byte_repeats.LARGE_GROUP, 1])
-def test_removes_what_brute_force_removes(spark, monkeypatch, large_group):
-    monkeypatch.setattr(byte_repeats, "LARGE_GROUP", large_group)
+@pytest.mark.parametrize("common", [byte_repeats.COMMON_ANCHOR, 1])
+def test_removes_what_brute_force_removes(spark, monkeypatch, common):
+    monkeypatch.setattr(byte_repeats, "COMMON_ANCHOR", common)
     monkeypatch.setattr(byte_repeats, "BLOCK_BYTES", 4000)
     rng = random.Random(2)
     words = ["été", "a", "bb", "tree", "zz top", "—", "river"]
