@@ -13,9 +13,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from adtrail.plans import attribution_jobs, ingest_jobs, model_jobs, reports, store_jobs, topic_jobs
+from adtrail.plans import attribution_jobs, ingest_jobs, model_jobs, reports, store_jobs, stream_jobs, topic_jobs
 
-MODULES = [attribution_jobs, store_jobs, reports, ingest_jobs, topic_jobs, model_jobs]
+MODULES = [attribution_jobs, store_jobs, reports, ingest_jobs, topic_jobs, stream_jobs, model_jobs]
 
 
 def jobs() -> dict:

@@ -221,8 +221,8 @@ def microbatch_attribution_replay(spark: SparkSession, data_dir: str, batch_ms:
     )
 
 
-
-RESUME_AFTER_STOP_SQL = (
+# Clicks (pending and new) with their nearest impressions before and after, for the test SQL of runs that continue.
+CONTINUED_SQL = (
     ACCEPTED_EVENTS_SQL.replace("WITH imp AS (", "WITH imp0 AS (").replace("), clk AS (", "), clk0 AS (")
     + """,
 imp AS (SELECT seq, request_id, ad_id, ad_title, advertiser_cost, app_id, app_title, impression_time, arrival_time
@@ -242,7 +242,12 @@ after AS (
   SELECT c.seq AS cseq, c.from_pending AS cp, i.*, row_number() OVER (
            PARTITION BY c.seq, c.from_pending ORDER BY i.arrival_time ASC, i.seq DESC) AS rn
   FROM clk c JOIN imp i ON i.request_id = c.request_id AND i.arrival_time > c.arrival_time
-   AND i.arrival_time < c.click_time + 300000)
+   AND i.arrival_time < c.click_time + 300000)"""
+)
+
+RESUME_AFTER_STOP_SQL = (
+    CONTINUED_SQL
+    + """
 SELECT c.seq, c.request_id, c.click_time, c.arrival_time,
        CASE WHEN b.cseq IS NOT NULL THEN b.ad_id ELSE a.ad_id END AS ad_id,
        CASE WHEN b.cseq IS NOT NULL THEN b.ad_title ELSE a.ad_title END AS ad_title,

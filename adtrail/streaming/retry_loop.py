@@ -13,7 +13,7 @@ Two independent streaming queries share only the impression store:
 Nothing orders the two queries, so a click can miss an impression that is
 already on its way to the store, and whether a retried click expires depends
 on the clock when it is looked up.  The outcome of a run therefore depends on
-timing; ``adtrail.streaming.keyed_attribution`` is the repeatable form.
+timing; ``adtrail.streaming.ledger`` is the repeatable form.
 
 Retries are written as new files into the click feed folder itself (staged,
 then moved in whole, so the file source never sees a partial file); the click

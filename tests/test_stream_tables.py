@@ -8,39 +8,10 @@ from pyspark.sql import functions as F
 
 from adtrail import schemas
 from adtrail.streaming.feeds import TopicDecoder
-from adtrail.streaming.keyed_attribution import KeyedAttribution, closing_event
-from adtrail.streaming.sources import EVENT_FEED, file_stream
+from adtrail.streaming.sources import file_stream
 from adtrail.streaming.store import StreamingStore
 
 
-def _event(kind, seq, request_id, time, arrival):
-    row = dict.fromkeys(EVENT_FEED.fieldNames())
-    return row | {"kind": kind, "seq": seq, "request_id": request_id, "arrival_time": arrival, f"{kind}_time": time, "ad_id": "ad"}
-
-
-def test_late_events_keep_their_outcomes_and_the_store_is_written(spark, tmp_path):
-    batches = [
-        [_event("impression", 1, "a", 900_000, 900_000), _event("click", 2, "b", 880_000, 890_000)],
-        # Both arrived long before the events of the first batch.
-        [_event("click", 3, "a", 100_000, 110_000), _event("impression", 4, "b", 870_000, 880_000), _event("click", 5, "c", 1_000, 1_000)],
-    ]
-    feed = str(tmp_path / "feed")
-    job = KeyedAttribution(spark, str(tmp_path / "out"))
-
-    def run():
-        query = job.start(file_stream(spark, feed, EVENT_FEED, 1), str(tmp_path / "checkpoint"), available_now=True)
-        query.awaitTermination()
-
-    for rows in batches:
-        spark.createDataFrame([tuple(r.values()) for r in rows], EVENT_FEED).coalesce(1).write.mode("append").parquet(feed)
-        run()
-    closing_event(spark, 10_000_000).coalesce(1).write.mode("append").parquet(feed)
-    run()
-    got = {r.seq: r.status for r in job.outcomes().collect()}
-    assert got == {2: "attributed", 3: "invalid", 5: "expired"}
-    assert {r.request_id: r.impression_time for r in job.impression_store().collect()} == {"a": 900_000, "b": 870_000}
-
-
 def test_replaying_a_compaction_batch_changes_nothing(spark, tmp_path):
     store = StreamingStore(spark, str(tmp_path), spark.createDataFrame([], schemas.IMPRESSION_STORE), compact_every=2)
     batches = [
