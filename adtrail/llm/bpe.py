@@ -25,9 +25,11 @@ from pyspark.sql import types as T
 
 from adtrail.session import table_path
 
-#: Pieces and words a Python worker remembers before it starts afresh; they bound its memory, never its results.
-KNOWN_PIECES = 1_000_000
-KNOWN_WORDS = 800_000
+#: Bytes of pieces, and of words, that a Python worker remembers before it starts afresh.
+#: They bound its memory, never its results.
+KNOWN_BYTES = 64 << 20
+#: What an entry takes besides its text and ids, and for each character of them, about.
+_ENTRY_BYTES, _CHARACTER_BYTES = 220, 3
 
 #: No pair left to merge.
 _NONE = 1 << 62
@@ -160,6 +162,9 @@ class Vocabulary:
 class Encoder:
     """Encodes texts to little-endian 32-bit ids, remembering the pieces it has met."""
 
+    known_bytes = KNOWN_BYTES
+    held = held_words = 0
+
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
         self.special = vocabulary.special
@@ -170,13 +175,15 @@ class Encoder:
     def encode_new(self, texts: list[str]) -> list[bytes]:
         """Ids of texts without special tokens, merged here word by word."""
         known, merge, out = self.known_words, self.vocabulary.merge, []
-        if len(known) > KNOWN_WORDS:
+        if self.held_words > self.known_bytes:
             known.clear()
+            self.held_words = 0
         for text in texts:
             words = self.words.findall(text)
             for word in words:
                 if word not in known:
                     known[word] = array("I", merge(word.encode())).tobytes()
+                    self.held_words += _ENTRY_BYTES + _CHARACTER_BYTES * len(word)
             out.append(b"".join([known[word] for word in words]))
         return out
 
@@ -200,11 +207,13 @@ class Encoder:
         first, *rest = pieces(text)
         known = self.known
         new = set(rest).difference(known)
-        if len(known) + 2 * len(new) > KNOWN_PIECES:
+        if self.held > self.known_bytes:
             known.clear()
-            new = set(rest)
+            self.held, new = 0, set(rest)
         if new:
             self._learn(new)
+            # A piece that ends in a mark is remembered without it too.
+            self.held += 2 * _ENTRY_BYTES * len(new) + _CHARACTER_BYTES * sum(map(len, new))
         return self.encode_new([first])[0] + b"".join(map(known.__getitem__, rest))
 
     def encode(self, text: str) -> bytes:

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from adtrail.llm import bpe
 from adtrail.session import run_dir, table_path
+from adtrail.sources.scratch import Scratch
 
 #: Tokens in a sequence.
 SEQUENCE_TOKENS = 1024
@@ -42,6 +43,8 @@ _PLACED = PIECES + ", sequence_id long, offset long, filled long, certified bool
 class _LibraryEncoder(bpe.Encoder):
     """Encodes new pieces with the tokenizers library."""
 
+    known_bytes = 440 << 20  # the only table of its worker
+
     def __init__(self, content: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
@@ -55,9 +58,11 @@ class _LibraryEncoder(bpe.Encoder):
         return [array("I", e.ids).tobytes() for e in encoded]
 
 
-def token_pieces(documents: DataFrame, vocabulary, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def token_pieces(documents: DataFrame, vocabulary, capacity: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
     """Tokenise whole documents, end each with END_ID, and cut those above ``capacity``.
 
+    With ``with_ids`` each piece comes with its ``ids``.
+
     The first piece takes the remainder, so all others are full.  A null text
     counts as empty: one piece that holds END_ID alone.
     """
@@ -65,7 +70,7 @@ def token_pieces(documents: DataFrame, vocabulary, capacity: int = SEQUENCE_TOKE
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = _LibraryEncoder(vocabulary.value), array("I", [END_ID]).tobytes()
         for batch in batches:
-            rows = []
+            rows, tokens = [], []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 ids = encoder.encode(text.as_py() or "") + end
                 count = len(ids) // 4
@@ -73,13 +78,20 @@ def token_pieces(documents: DataFrame, vocabulary, capacity: int = SEQUENCE_TOKE
                 for piece, stop in enumerate(range(first, count + 1, capacity)):
                     start = max(0, stop - capacity) if piece else 0
                     rows.append((doc_id, piece, start, stop - start, zlib.crc32(ids[4 * start : 4 * stop])))
+                if with_ids:
+                    tokens.append(ids)
             columns = list(zip(*rows)) or [()] * 5
             kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "piece", "start", "length", "ids_crc32"]
-            )
+            arrays, names = [pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "piece", "start", "length", "ids_crc32"]
+            if with_ids:
+                # The pieces of a document follow each other, as its ids do.
+                ends = pa.array(np.cumsum([0, *columns[3]]), pa.int32())
+                arrays.append(pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(tokens), "<i4"))))
+                names.append("ids")
+            yield pa.RecordBatch.from_arrays(arrays, names)
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
+    schema = PIECES + ", ids array<int>" if with_ids else PIECES
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)
 
 
 def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -201,6 +213,21 @@ def pack_texts(documents: DataFrame, vocabulary_path: str | None = None) -> Data
     return pack(token_pieces(documents, bpe.read_vocabulary(documents.sparkSession, vocabulary_path)))
 
 
+def training_sequences(documents: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
+    """Tokenise and pack documents, and return each piece with its place and its token ``ids``.
+
+    The ids stay in a table of their own while places are sought.
+    """
+    spark = documents.sparkSession
+    vocabulary = bpe.read_vocabulary(spark, vocabulary_path)
+    pieces = Scratch(spark, "tokens").keep(token_pieces(documents, vocabulary, with_ids=True), "pieces")
+    keys = [c for c in pieces.columns if c != "ids"]
+    # Pieces equal in all of these hold equal ids; a null doc_id is a value like others here.
+    key = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in keys]).alias("key")
+    ids = pieces.select(key, "ids").dropDuplicates(["key"])
+    return pack(pieces.select(*keys)).withColumn("key", key).join(ids, "key").drop("key")
+
+
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the whole ``documents`` table into sequences of SEQUENCE_TOKENS tokens."""
     return pack_texts(spark.read.parquet(table_path(data_dir, "documents")))

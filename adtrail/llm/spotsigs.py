@@ -3,8 +3,8 @@
 Common words occur everywhere in running text but rarely in menus and other
 boilerplate.  Each one anchors a signature: itself and the next content words.
 Tables, lists and other languages have long stretches without a common word.  There
-each word that no anchor reaches makes a signature with the words before it, so that
-every word of a text counts.  Edits change only the signatures they touch, so the
+words picked by their hash end a signature each, which holds all words since the last
+one, so that every word of a text counts.  Edits change only the signatures they touch, so the
 share of common signatures (Jaccard) tells how alike two texts are.  Everything runs
 as Spark expressions.
 
@@ -33,6 +33,8 @@ ANCHORS = (
 )
 #: Content words in a signature.
 CHAIN = 2
+#: One in so many words ends a signature where no common word is near.
+PICKED = 8
 #: Share of common signatures that makes two texts near copies.
 MIN_LIKENESS = 0.8
 #: Classes of signatures that are counted together to tell rare ones from common ones.
@@ -44,8 +46,9 @@ TRIED_MEMBERS = 16
 def signatures(text: Column, chain: int = CHAIN) -> Column:
     """The sorted set of signatures of a text, as array<int> hashes.
 
-    The start of a text counts as an anchor too.  A word that lies more than ``chain``
-    words behind the last anchor makes a signature with the ``chain`` words before it.
+    The start of a text counts as an anchor too.  Words that lie more than ``chain``
+    words behind the last anchor are cut behind one in PICKED of them, by its hash, and
+    before the next anchor; each stretch makes a signature.
     So every word is in a signature; a text without words but not empty has its own
     hash.  A null or empty text has none.
     """
@@ -64,13 +67,23 @@ def signatures(text: Column, chain: int = CHAIN) -> Column:
             # Words out of reach of the anchor at word i, up to the next anchor.
             first = lambda i: i + chain + 1
             end = lambda j: F.coalesce(F.get(v["places"], j), F.size(w))
-            none = F.expr("cast(array() as array<int>)")
-            unreached = lambda i, j: F.when(first(i) < end(j), F.sequence(first(i), end(j) - 1)).otherwise(none)
-            return F.concat(
-                F.transform(
-                    F.flatten(F.transform(F.concat(F.array(F.lit(-1)), v["places"]), unreached)),
-                    lambda i: F.xxhash64(*[F.get(w, i - k) for k in range(chain, -1, -1)]),
+            none = F.expr("cast(array() as array<bigint>)")
+            picked = lambda i, j: F.filter(
+                F.sequence(first(i), end(j) - 1), lambda k: (F.xxhash64(F.get(w, k)) % PICKED == 0) | (k == end(j) - 1)
+            )
+            stretches = lambda i, j: let(
+                picked(i, j),
+                lambda ends: F.transform(
+                    ends,
+                    lambda last, n: let(
+                        F.when(n > 0, F.get(ends, n - 1) + 1).otherwise(first(i)),
+                        lambda start: F.xxhash64(F.slice(w, start + 1, last - start + 1)),
+                    ),
                 ),
+            )
+            unreached = lambda i, j: F.when(first(i) < end(j), stretches(i, j)).otherwise(none)
+            return F.concat(
+                F.flatten(F.transform(F.concat(F.array(F.lit(-1)), v["places"]), unreached)),
                 F.array(F.xxhash64(F.lit(""), *following(F.lit(0)))),
                 F.transform(v["places"], lambda i, j: F.xxhash64(F.get(w, i), *following(i - j))),
             )
@@ -130,7 +143,7 @@ def _alike(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
 def with_classes(signed: DataFrame, least: float = MIN_LIKENESS) -> DataFrame:
     """Add ``class_id``, the smallest doc_id reachable over texts with a likeness of ``least`` or more.
 
-    Takes ``doc_id`` and ``signatures``; other columns stay as they are.  Texts without
+    Takes ``doc_id`` and ``signatures``; other columns but ``set_key`` stay as they are.  Texts without
     signatures form one class.  A null doc_id keeps its row; it names no class and
     links no others, but joins the class of rows with equal signatures.
 

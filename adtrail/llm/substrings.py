@@ -10,12 +10,14 @@ it, and the matching statistics give the passages to remove, compared word by wo
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adtrail.llm.automaton import SuffixAutomaton
 from adtrail.session import run_dir, table_path
@@ -254,6 +256,33 @@ def without_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFra
     return joined.mapInArrow(_keep, f"{schema}, n_words long, n_removed long, kept string")
 
 
+@F.arrow_udf(T.StringType())
+def _cut(texts: pa.Array, removed: pa.Array) -> pa.Array:
+    """Texts without the removed words and the white space behind them."""
+    kept = []
+    for text, spans in zip(texts.to_pylist(), removed.to_pylist()):
+        if spans:
+            data = text.encode()
+            starts = [m.start() for m in re.finditer(rb"[^\x20\x09-\x0D]+", data)] + [len(data)]
+            stays = np.ones(len(data), bool)
+            for span in spans:
+                stays[starts[span["start"]] : starts[span["stop"]]] = False
+            text = np.frombuffer(data, np.uint8)[stays].tobytes().decode()
+        kept.append(text)
+    return pa.array(kept, pa.string())
+
+
+def cut_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """Documents whose ``text`` lacks the words that :func:`without_repeats` removes; the rest keeps its white space."""
+    documents = documents.drop("removed", "text_key")
+    keyed = documents.withColumn("text_key", F.xxhash64("text"))
+    source = keyed.select(F.col("doc_id").cast("long"), "text_key", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
+    joined = keyed.join(repeated_passages(source, window), _KEY, "left")
+    return joined.withColumn("text", F.when(F.col("removed").isNull(), F.col("text")).otherwise(_cut("text", "removed"))).select(
+        documents.columns
+    )
+
+
 def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the passages that earlier ones have."""
     documents = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
