@@ -32,18 +32,23 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each near-copy group; rows without doc_id stay."""
+    """Keep the document with the smallest doc_id of each near-copy group; rows without doc_id stay.
+
+    Different texts under that doc_id stay as well.
+    """
     groups = simhash.group_near_copies(docs.select("doc_id", "text"))
     firsts = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(firsts, "doc_id").dropDuplicates(["doc_id"]).select(docs.columns)
+    kept = docs.join(firsts, "doc_id").dropDuplicates(["doc_id", "text"]).select(docs.columns)
     return kept.unionByName(docs.where("doc_id IS NULL"))
 
 
 def new_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has; drop documents of which nothing is left."""
-    found = substrings.without_repeats(docs)
-    text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
-    return _with_text(found.where("n_removed = 0 OR kept != ''"), text, docs.columns)
+    """Cut passages that an earlier document has; drop documents of which nothing is left.
+
+    What stays keeps its line breaks and indentation.
+    """
+    cut = substrings.cut_repeats(docs)
+    return _with_text(cut.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")), F.col("text"), docs.columns)
 
 
 def no_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +58,8 @@ def no_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and place them in training sequences."""
-    return packing.pack_texts(docs)
+    """Tokenise the documents and place them, token ids included, in training sequences."""
+    return packing.training_sequences(docs)
 
 
 STAGES = [
