@@ -61,6 +61,8 @@ def decode_bodies(df: DataFrame, kind: str = "kind", body: str = "body", arrival
     future rows; impression columns stay null for clicks and ``click_time``
     for impressions.
     """
+    # Of a repeated key the last value counts, as in most JSON parsers.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     v = F.try_parse_json(F.col(body))
     keys = F.json_object_keys(F.col(body))
     k = F.col(kind)
@@ -111,8 +113,9 @@ def decode_bodies(df: DataFrame, kind: str = "kind", body: str = "body", arrival
     click_time_ok, click_time = whole_time("click_time")
     cost_t = types["advertiser_cost"]
     cost = F.col("_cost")
-    # A cast would also take Java's type suffixes, as in 1.5d.
-    number_text = (cost_t == "STRING") & ~F.coalesce(F.col("_cost_text"), F.lit("")).rlike(r"[0-9.][dDfF]\s*$")
+    # A cast would also take Java's forms, as in 1.5d or 0x1p3.
+    decimal = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+    number_text = (cost_t == "STRING") & F.coalesce(F.col("_cost_text"), F.lit("")).rlike(decimal)
     cost_ok = _absent(cost_t) | ((cost_t.rlike(_NUMERIC) | number_text) & cost.isNotNull())
 
     values_ok = strings_ok & F.when(is_imp, imp_time_ok & cost_ok).otherwise(click_time_ok)

@@ -26,6 +26,10 @@ from tests.conftest import data_root
         ('{"requestId":"a","advertiserCost":"1.5"}', "accepted"),
         ('{"requestId":"a","advertiserCost":"1.5d"}', "bad_value"),
         ('{"requestId":"a","advertiserCost":"2F"}', "bad_value"),
+        ('{"requestId":"a","advertiserCost":"0x1p3"}', "bad_value"),
+        ('{"requestId":"a","advertiserCost":"-.5e2"}', "accepted"),
+        ('{"requestId":"","requestId":"b"}', "accepted"),
+        ('{"requestId":"a","requestId":""}', "empty_key"),
     ],
 )
 def test_body_status(spark, body, status):
