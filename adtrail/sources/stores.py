@@ -29,6 +29,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that a stream is to watch, unless it exists."""
+    fs, jpath = _fs(spark, path)
+    fs.mkdirs(jpath)
+
+
 def _committed_children(spark: SparkSession, root: str, prefix: str) -> list[int]:
     """Numbers ``n`` of committed sub-folders ``<prefix>=<n>`` of ``root``."""
     fs, jroot = _fs(spark, root)
