@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from adtrail.session import run_dir
 
 
+#: Whether Spark deletes the shuffle files of a query as soon as it has ended.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class Scratch:
     """Writes tables and reads them back, which cuts their lineage; each can be dropped when no plan needs it any more."""
 
@@ -16,9 +20,17 @@ class Scratch:
         self._written: set[str] = set()
 
     def keep(self, frame: DataFrame, name: str) -> DataFrame:
-        """Write ``frame`` as the table ``name`` and return it as read from storage."""
+        """Write ``frame`` as the table ``name`` and return it as read from storage.
+
+        The table takes the place of the shuffles behind it, so their files are freed at once.
+        """
         path = f"{self._root}/{name}"
-        frame.write.parquet(path)
+        before = self._spark.conf.get(FREE_SHUFFLES, "false")
+        self._spark.conf.set(FREE_SHUFFLES, "true")
+        try:
+            frame.write.parquet(path)
+        finally:
+            self._spark.conf.set(FREE_SHUFFLES, before)
         self._written.add(name)
         return self._spark.read.parquet(path)
 
