@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtrail.session import run_dir
+from adtrail.sources.scratch import Scratch
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,12 +16,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours), so paths halve and hubs are only ever reduced to minima.  Steps
     are written to the shared folder, which keeps the lineage short.
     """
-    spark = edges.sparkSession
-    base = run_dir(spark, "components")
-
-    def written(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.parquet(f"{base}/{name}")
-        return spark.read.parquet(f"{base}/{name}")
+    scratch = Scratch(edges.sparkSession, "components")
 
     def toward_least(pairs: DataFrame) -> DataFrame:
         """(u, v) becomes (v, least neighbour of u), with u itself pointed there too."""
@@ -30,14 +25,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return moved.unionByName(least.select("u", F.col("m").alias("v"))).where("u > v").distinct()
 
     high = F.greatest("a", "b").alias("u")
-    links = written(edges.select(high, F.least("a", "b").alias("v")).where("u > v").distinct(), "0")
+    links = scratch.keep(edges.select(high, F.least("a", "b").alias("v")).where("u > v").distinct(), "0")
     state, step = None, 0
     while True:
         step += 1
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         larger = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        links = written(toward_least(larger), str(step))
+        links = scratch.keep(toward_least(larger), str(step))
+        scratch.drop(str(step - 1))
         now = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == state:
             break

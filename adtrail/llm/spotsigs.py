@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from adtrail.llm.components import connected_components
 from adtrail.llm.expressions import let
-from adtrail.session import run_dir
+from adtrail.sources.scratch import Scratch
 
 #: Frequent function words of English, French, German and Spanish.
 ANCHORS = (
@@ -152,15 +152,9 @@ def with_classes(signed: DataFrame, least: float = MIN_LIKENESS) -> DataFrame:
     ones still outside are compared with all others.  So most of a large group of near
     copies takes few comparisons each, and no link between classes is missed.
     """
-    spark = signed.sparkSession
-    base = run_dir(spark, "signatures")
-
-    def written(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.parquet(f"{base}/{name}")
-        return spark.read.parquet(f"{base}/{name}")
-
-    signed = written(signed.drop("class_id").withColumn("set_key", F.xxhash64("signatures")), "signed")
-    sets = written(
+    scratch = Scratch(signed.sparkSession, "signatures")
+    signed = scratch.keep(signed.drop("class_id").withColumn("set_key", F.xxhash64("signatures")), "signed")
+    sets = scratch.keep(
         signed.groupBy("set_key").agg(F.min("doc_id").cast("long").alias("node"), F.any_value("signatures").alias("signatures")),
         "sets",
     )
@@ -176,8 +170,8 @@ def with_classes(signed: DataFrame, least: float = MIN_LIKENESS) -> DataFrame:
         "node", "size", (F.col("size") - F.col("at")).alias("rest"), "above", F.xxhash64("signature", F.col("band") + F.col("above")).alias("cell")
     )
     leaders = cells.groupBy("cell").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last")
-    met = written(cells.join(leaders.drop("last"), "cell").where("node != leader"), "met")
-    links = written(_alike(met.select(F.col("leader").alias("a"), F.col("node").alias("b"), "size"), named, least), "links")
+    met = scratch.keep(cells.join(leaders.drop("last"), "cell").where("node != leader"), "met")
+    links = scratch.keep(_alike(met.select(F.col("leader").alias("a"), F.col("node").alias("b"), "size"), named, least), "links")
 
     def placed(links: DataFrame) -> DataFrame:
         """The sets that met, with their own class and that of their leader."""
@@ -190,7 +184,7 @@ def with_classes(signed: DataFrame, least: float = MIN_LIKENESS) -> DataFrame:
     known = placed(links)
     some = known.where("own = led").groupBy("cell", F.pmod(F.xxhash64("node"), F.lit(TRIED_MEMBERS))).agg(F.min("node").alias("a"))
     tried = known.where("own != led").join(some, "cell").select("a", F.col("node").alias("b"), "size")
-    links = links.unionByName(written(_alike(tried, named, least), "tried"))
+    links = links.unionByName(scratch.keep(_alike(tried, named, least), "tried"))
 
     known = placed(links)
     outside = known.where("own != led").select("cell", *[F.col(c).alias(f"a_{c}") for c in ("node", "own", "size", "rest", "above")])
@@ -199,6 +193,8 @@ def with_classes(signed: DataFrame, least: float = MIN_LIKENESS) -> DataFrame:
     once = ((F.col("own") == F.col("led")) | (F.col("a_node") < F.col("node"))) & (F.col("a_above") + F.col("above") < 2)
     others = outside.join(known, "cell").where((F.col("a_own") != F.col("own")) & enough & once)
     more = _alike(others.select(F.col("a_node").alias("a"), F.col("node").alias("b"), "size"), named, least)
-    final = connected_components(links.unionByName(written(more, "more")))
+    final = connected_components(links.unionByName(scratch.keep(more, "more")))
+    for name in ("met", "links", "tried", "more"):
+        scratch.drop(name)
     labels = sets.join(final, "node", "left").select("set_key", F.coalesce("component", "node").alias("class_id"))
     return signed.join(labels, "set_key").drop("set_key")
