@@ -169,9 +169,15 @@ def with_classes(signed: DataFrame, least: float = MIN_LIKENESS) -> DataFrame:
         # Signatures from this one on: two sets that share no rarer one have no more in common.
         "node", "size", (F.col("size") - F.col("at")).alias("rest"), "above", F.xxhash64("signature", F.col("band") + F.col("above")).alias("cell")
     )
-    leaders = cells.groupBy("cell").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last")
-    met = scratch.keep(cells.join(leaders.drop("last"), "cell").where("node != leader"), "met")
-    links = scratch.keep(_alike(met.select(F.col("leader").alias("a"), F.col("node").alias("b"), "size"), named, least), "links")
+    first = [F.min("node").alias("a_node"), *[F.min_by(c, "node").alias(f"a_{c}") for c in ("size", "rest")]]
+    # Two like sets can have enough in common from their rarest common signature on.
+    enough = F.least("a_rest", "rest") >= (F.col("a_size") + F.col("size")) * (least / (1 + least)) - 1e-9
+    leaders = scratch.keep(cells.groupBy("cell").agg(*first, F.max("node").alias("last")).where("a_node < last").drop("last"), "leaders")
+    met = cells.join(leaders, "cell").where("node != a_node").withColumn("compared", enough)
+    met = scratch.keep(met.withColumnRenamed("a_node", "leader").drop("a_size", "a_rest"), "met")
+    scratch.drop("leaders")
+    led = met.where("compared").select(F.col("leader").alias("a"), F.col("node").alias("b"), "size")
+    links = scratch.keep(_alike(led, named, least), "links")
 
     def placed(links: DataFrame) -> DataFrame:
         """The sets that met, with their own class and that of their leader."""
@@ -182,13 +188,12 @@ def with_classes(signed: DataFrame, least: float = MIN_LIKENESS) -> DataFrame:
 
     # Most sets outside their leader's class are near another member of it: try a few.
     known = placed(links)
-    some = known.where("own = led").groupBy("cell", F.pmod(F.xxhash64("node"), F.lit(TRIED_MEMBERS))).agg(F.min("node").alias("a"))
-    tried = known.where("own != led").join(some, "cell").select("a", F.col("node").alias("b"), "size")
+    some = known.where("own = led").groupBy("cell", F.pmod(F.xxhash64("node"), F.lit(TRIED_MEMBERS))).agg(*first)
+    tried = known.where("own != led").join(some, "cell").where(enough).select(F.col("a_node").alias("a"), F.col("node").alias("b"), "size")
     links = links.unionByName(scratch.keep(_alike(tried, named, least), "tried"))
 
     known = placed(links)
     outside = known.where("own != led").select("cell", *[F.col(c).alias(f"a_{c}") for c in ("node", "own", "size", "rest", "above")])
-    enough = F.least("a_rest", "rest") >= (F.col("a_size") + F.col("size")) * (least / (1 + least)) - 1e-9
     # Two outsiders meet once, an outsider and a member of the leader's class too; sets of one band meet in that band.
     once = ((F.col("own") == F.col("led")) | (F.col("a_node") < F.col("node"))) & (F.col("a_above") + F.col("above") < 2)
     others = outside.join(known, "cell").where((F.col("a_own") != F.col("own")) & enough & once)
