@@ -57,6 +57,16 @@ def click_accepted(clicks: DataFrame) -> DataFrame:
     return clicks.where(_accept("click_time"))
 
 
+def impression_rejected(impressions: DataFrame) -> DataFrame:
+    """Rows of impressions that are not accepted."""
+    return impressions.where(~F.coalesce(_accept("impression_time"), F.lit(False)))
+
+
+def click_rejected(clicks: DataFrame) -> DataFrame:
+    """Rows of clicks that are not accepted."""
+    return clicks.where(~F.coalesce(_accept("click_time"), F.lit(False)))
+
+
 def one_per_seq(df: DataFrame) -> DataFrame:
     """Collapse exact redeliveries: one row per ``seq``."""
     return df.dropDuplicates(["seq"])

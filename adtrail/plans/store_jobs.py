@@ -66,9 +66,8 @@ def ad_index_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return index_changes(tables.load(spark, data_dir, "ad_index"), _new_ads_over_store(spark, data_dir))
 
 
-# Test SQL shared by the two merge statements: new outcomes over the store,
-# which ranks before every event.
-_MERGE_SQL = (
+# Outcomes over the store, which ranks before every event.
+OUTCOMES_OVER_STORE_SQL = (
     ACCEPTED_EVENTS_SQL.replace(
         "WITH imp AS (",
         "WITH imp0 AS (",
@@ -95,7 +94,13 @@ outcomes AS (
          CASE WHEN b.cseq IS NOT NULL THEN b.app_title ELSE a.app_title END AS app_title,
          CASE WHEN b.cseq IS NOT NULL THEN b.impression_time ELSE a.impression_time END AS impression_time,
          b.cseq IS NOT NULL OR a.cseq IS NOT NULL AS found
-  FROM clk c LEFT JOIN before b ON b.cseq = c.seq AND b.rn = 1 LEFT JOIN after a ON a.cseq = c.seq AND a.rn = 1),
+  FROM clk c LEFT JOIN before b ON b.cseq = c.seq AND b.rn = 1 LEFT JOIN after a ON a.cseq = c.seq AND a.rn = 1)"""
+)
+
+# Test SQL shared by the two merge statements.
+_MERGE_SQL = (
+    OUTCOMES_OVER_STORE_SQL
+    + """,
 new_ads AS (
   SELECT request_id, ad_id, ad_title, advertiser_cost, app_id, app_title, impression_time, click_time
   FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY arrival_time DESC, seq DESC) AS rn
