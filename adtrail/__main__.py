@@ -13,9 +13,22 @@ from __future__ import annotations
 import argparse
 import sys
 
-from adtrail.plans import attribution_jobs, ingest_jobs, model_jobs, reports, store_jobs, stream_jobs, topic_jobs
+from adtrail.plans import (
+    attribution_jobs,
+    ingest_jobs,
+    insight_jobs,
+    model_jobs,
+    recovery_jobs,
+    reports,
+    settlement_jobs,
+    store_jobs,
+    stream_jobs,
+    topic_jobs,
+)
 
-MODULES = [attribution_jobs, store_jobs, reports, ingest_jobs, topic_jobs, stream_jobs, model_jobs]
+MODULES = [
+    attribution_jobs, store_jobs, reports, ingest_jobs, topic_jobs, stream_jobs, model_jobs, insight_jobs, recovery_jobs, settlement_jobs,
+]
 
 
 def jobs() -> dict:
