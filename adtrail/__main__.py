@@ -11,6 +11,7 @@ write stores, quarantine or topic folders put them under the session's
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from adtrail.plans import (
@@ -38,9 +39,9 @@ def jobs() -> dict:
         for name in dir(module):
             fn = getattr(module, name)
             if (
-                callable(fn)
+                inspect.isfunction(fn)
                 and not name.startswith("_")
-                and getattr(fn, "__module__", "") == module.__name__
+                and fn.__module__ == module.__name__
                 and fn.__code__.co_varnames[:2] == ("spark", "data_dir")
             ):
                 found[name] = fn
