@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtrail.llm.expressions import let
+from adtrail.llm.expressions import let, running
 from adtrail.session import table_path
 
 #: Characters between two parts of one credential at most.
@@ -53,32 +53,46 @@ def _spans(text: Column, pattern: str, kind: _OfMatch, rank: _OfMatch) -> Column
     between = F.split(text, pattern, -1).alias("between")
 
     def place(v: Column) -> Column:
-        start = lambda s, i: s["at"] + F.length(F.get(v["between"], i))
-        starts = F.aggregate(
-            F.sequence(F.lit(0), F.size(v["found"]) - 1),
-            F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<int>)").alias("starts")),
-            lambda s, i: F.struct(
-                (start(s, i) + F.length(F.get(v["found"], i))).alias("at"),
-                F.array_append(s["starts"], start(s, i)).alias("starts"),
-            ),
-        )["starts"]
+        lengths = F.transform(v["found"], lambda m, i: F.length(F.get(v["between"], i)) + F.length(m))
         return F.zip_with(
-            starts,
+            running(lengths, lambda a, b: a + b),
             v["found"],
-            lambda a, m: F.struct(
-                a.alias("start"), rank(m).alias("rank"), (a + F.length(m)).alias("stop"), kind(m).alias("kind")
+            lambda stop, m: F.struct(
+                (stop - F.length(m)).alias("start"), rank(m).alias("rank"), stop.alias("stop"), kind(m).alias("kind")
             ),
         )
 
     return F.when(text.rlike(pattern), let(F.struct(found, between), place)).otherwise(F.expr(_NO_SPANS))
 
 
-def _near(part: Column, others: Column) -> Column:
-    """Whether one of ``others`` lies within the scope of ``part``."""
-    return F.exists(
-        others, lambda o: (o["start"] - part["stop"] <= SCOPE_CHARS) & (part["start"] - o["stop"] <= SCOPE_CHARS)
+def _near(parts: Column, others: Column) -> Column:
+    """Those of ``parts`` that have one of ``others`` within their scope.
+
+    In order of their starts, it is enough to look at how far the others before a part reach
+    and where the next one behind it starts.
+    """
+    tagged = lambda spans, own: F.transform(
+        spans, lambda s: F.struct(s["start"].alias("start"), F.lit(own).alias("own"), s.alias("span"))
     )
 
+    def linked(places: Column) -> Column:
+        of_others = lambda field: F.transform(places, lambda p: F.when(~p["own"], p["span"][field]))
+        reach = running(of_others("stop"), F.greatest)
+        following = F.reverse(running(F.reverse(of_others("start")), F.least))
+        close = F.arrays_zip(places.alias("place"), reach.alias("reach"), following.alias("following"))
+        return F.filter(
+            close,
+            lambda c: c["place"]["own"]
+            & (
+                F.coalesce(c["place"]["start"] - c["reach"] <= SCOPE_CHARS, F.lit(False))
+                | F.coalesce(c["following"] - c["place"]["span"]["stop"] <= SCOPE_CHARS, F.lit(False))
+            ),
+        )
+
+    places = let(F.array_sort(F.concat(tagged(parts, True), tagged(others, False))), linked)
+    near = F.transform(places, lambda c: c["place"]["span"])
+    return F.when((F.size(parts) > 0) & (F.size(others) > 0), near).otherwise(F.expr(_NO_SPANS))
+
 
 def with_secrets(documents: DataFrame) -> DataFrame:
     """Add ``base`` and ``secrets``, arrays of struct(start, rank, stop, kind) ordered by place.
@@ -115,10 +129,7 @@ def with_secrets(documents: DataFrame) -> DataFrame:
         }
     )
     secret, named = F.concat("base", short), F.concat("_login", "_endpoint")
-    linked = F.concat(
-        let(secret, lambda others: F.filter(named, lambda p: _near(p, others))),
-        let(named, lambda others: F.filter(short, lambda p: _near(p, others))),
-    )
+    linked = F.concat(_near(named, secret), _near(short, named))
     return parts.withColumn("secrets", F.array_sort(F.concat("base", linked))).drop("_assigned", "_login", "_endpoint")
 
 

@@ -93,6 +93,20 @@ def test_secrets_and_linked_parts(spark):
     assert got[texts[4]] == ("access:0:16,hex:17:57", "access:0:16,hex:17:57", "[SECRET] [SECRET]")
 
 
+def test_parts_are_linked_as_by_comparing_all(spark):
+    rng = random.Random(11)
+    bits = ["user=ann ", "pin ", "token=abc ", "secret=abcdefgh1 ", "ftp://host/x ", "w" * 60 + " ", "w" * 190 + " "]
+    texts = ["".join(rng.choices(bits, [1, 1, 1, 1, 1, 3, 3], k=rng.randrange(1, 40))) for _ in range(300)]
+    kinds = [("login", r"user=\w+"), ("short", r"token=\w+"), ("assign", r"secret=\w+"), ("endpoint", r"ftp://\S+")]
+    found = secret_scan.with_secrets(spark.createDataFrame([(t,) for t in texts], "text string"))
+    for r in found.select("text", secret_scan.as_text(F.col("secrets")).alias("spans")).collect():
+        spans = sorted((m.start(), m.end(), kind) for kind, pattern in kinds for m in re.finditer(pattern, r.text))
+        partners = {"assign": None, "login": ("assign", "short"), "endpoint": ("assign", "short"), "short": ("login", "endpoint")}
+        near = lambda a, b: b[0] - a[1] <= secret_scan.SCOPE_CHARS and a[0] - b[1] <= secret_scan.SCOPE_CHARS
+        want = [s for s in spans if s[2] == "assign" or any(o[2] in partners[s[2]] and near(s, o) for o in spans)]
+        assert r.spans == ",".join(f"{kind}:{start}:{end}" for start, end, kind in want)
+
+
 def test_chat_texts_come_back_whatever_they_hold():
     template, rng = chat.Template(), random.Random(8)
     bits = ["<|im_start|>", "<|im_end|>", "\n", "\\", "<", "<\\|im_end|>", "</s>", "[INST]", "[", "a", "<\\\\s>", "<\\s>"]
