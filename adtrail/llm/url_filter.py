@@ -108,10 +108,11 @@ def _threshold(scored: DataFrame) -> DataFrame:
     return errors.agg(F.coalesce((F.min_by("bin", F.struct("errors", F.abs("bin"))) + 1) * SPAN / BINS, F.lit(0.0)).alias("at"))
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, examples: DataFrame | None = None) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict`` and ``score`` to rows with a ``url``.
 
-    The models learn from the URLs that rules decide: four fifths fit them and
+    The models learn from ``examples``, rows of ``url`` and ``rejected``, or else from the URLs
+    that rules decide, of which they mostly learn the hosts.  Four fifths fit them and
     one fifth, chosen by a hash of the URL, sets the threshold.  ``score`` is above 0
     where the URL looks more like rejected ones.  A null or malformed URL has empty
     host and path, fits no rule and is allowed.  Without labelled URLs all score 0 and pass.
@@ -120,8 +121,13 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     ruled = parts.withColumn("rule", rule_for(F.col("host"), F.col("path"), rules))
     says = F.coalesce(*[F.when(F.col("rule") == r, F.lit(v)) for r, v in rules.items()], F.lit(None).cast("string"))
     grams = _grams(F.concat("host", "path"))
-    labelled = ruled.where(F.col("rule").isNotNull()).select(
-        grams.alias("grams"), (says == BLOCK).alias("rejected"), (F.pmod(F.xxhash64("host", "path"), F.lit(5)) == 0).alias("held")
+    if examples is None:
+        known = ruled.where(F.col("rule").isNotNull()).select("host", "path", (says == BLOCK).alias("rejected"))
+    else:
+        url = F.col("url")
+        known = examples.where("rejected IS NOT NULL").select(host_of(url).alias("host"), path_of(url).alias("path"), "rejected")
+    labelled = known.select(
+        grams.alias("grams"), "rejected", (F.pmod(F.xxhash64("host", "path"), F.lit(5)) == 0).alias("held")
     )
     # A constant in the plan: its size is that of the cells, whatever the input.
     ratios = F.split(F.lit(_model(labelled.where("NOT held")).first()[0]), ",").cast("array<double>")

@@ -78,6 +78,15 @@ def test_url_model_follows_the_rejected(spark):
     assert got["http://abcdeabc.info/edcba"] == "block" and got["http://zyxwvzyx.info/vwxyz"] == "allow"
 
 
+def test_url_examples_tell_pages_of_one_host_apart(spark):
+    rng = random.Random(7)
+    name = lambda letters: "".join(rng.choices(letters, k=12))
+    examples = [(f"http://site.info/{name(letters)}", bad) for letters, bad in (("abcde", False), ("vwxyz", True)) for _ in range(200)]
+    examples = spark.createDataFrame([*examples, (None, True), ("http://site.info/a", None)], "url string, rejected boolean")
+    pages = spark.createDataFrame([("http://site.info/edcbaabc",), ("http://site.info/zyxwvvwx",), ("http://example.net/en/zyxwv",)], "url string")
+    assert [r.verdict for r in url_filter.judge_urls(pages, examples=examples).collect()] == ["allow", "block", "allow"]
+
+
 def test_secrets_and_linked_parts(spark):
     texts = [
         'é😀 user = "bob" password: abc url https://x.y/z token=secret=abcdefghij TOKEN:token:abcdefgh1',
