@@ -76,15 +76,15 @@ class RetryLoopTransporter:
 
     def _lookup(self, clicks: DataFrame, batch_id: int) -> None:
         clicks = click_accepted(clicks).persist()
+        looked_up = clicks.join(self.store.current(clicks).withColumn("stored", F.lit(True)), "request_id", "left").persist()
         try:
-            store = self.store.current()
-            matched = clicks.join(store, "request_id", "inner")
+            matched = looked_up.where("stored")
             valid = matched.where(F.col("click_time") >= F.col("impression_time"))
             self.ads.write(
                 valid.select(*AD_COLUMNS, "arrival_time", "seq", F.lit(batch_id).cast("long").alias("batch_id")),
                 batch_id,
             )
-            unmatched = clicks.join(store.select("request_id").distinct(), "request_id", "left_anti")
+            unmatched = looked_up.where("stored IS NULL")
             deadline_passed = F.col("click_time") <= F.lit(self.clock() - self.ttl_ms)
             retry = unmatched.where(~deadline_passed)
             click_columns = schemas.CLICK_EVENT.fieldNames()
@@ -97,6 +97,7 @@ class RetryLoopTransporter:
             self.audit.write(audit, batch_id)
             self._republish(retry.select(*click_columns), batch_id)
         finally:
+            looked_up.unpersist()
             clicks.unpersist()
 
     def _republish(self, retry: DataFrame, batch_id: int) -> None:

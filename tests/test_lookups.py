@@ -51,3 +51,11 @@ def test_day_runs_write_what_changed(spark, tmp_path):
     assert sorted((r.day.day, r.store_rows, r.index_rows) for r in accounts.read().collect()) == [(2, 2, 1), (3, 3, 2)]
     assert ledger.impression_store().count() == 3 and ledger.ad_index().count() == 2
     assert ledger.stores.versions() == [] and ledger.impressions.read(only=2).count() == 1
+
+
+def test_store_is_read_for_the_ids_asked(spark, tmp_path):
+    store = StreamingStore(spark, str(tmp_path), spark.createDataFrame([("a", "old", "", 1.0, "", "", 5)], IMPRESSION_STORE))
+    rows = [(i, k, f"ad{i}", "", 1.0, "", "", i, i) for i, k in enumerate("abc")]
+    store.process_batch(spark.createDataFrame(rows, IMPRESSION_EVENT), 0)
+    asked = spark.createDataFrame([("a",), ("x",)], "request_id string")
+    assert [(r.request_id, r.ad_id) for r in store.current(asked).collect()] == [("a", "ad0")]
