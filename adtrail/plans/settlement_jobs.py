@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from adtrail import schemas
 from adtrail.operators.attribution import attribute
+from adtrail.operators.key_filter import may_match
 from adtrail.plans import inputs
 from adtrail.plans.inputs import outcomes_sql
 from adtrail.schemas import IMPRESSION_PAYLOAD
@@ -63,8 +64,7 @@ class SpendBooks:
         if closed:
             waiting = self.clicks.read(only=closed[-1]).where("status = 'pending'").select(*CLICK)
             new = new.where(F.col("arrival_time") >= (closed[-1] + 1) * DAY_MS).unionByName(waiting)
-        asked = new.select("request_id").distinct()
-        known = impressions.where(F.col("arrival_time") < end).join(asked, "request_id", "left_semi")
+        known = may_match(impressions.where(F.col("arrival_time") < end), new)
         found = attribute(known, new, ttl_ms=self.ttl_ms, now=end - 1)
         self.clicks.write(found.where("status IN ('attributed', 'pending')").select(*CLICK_STATE.fieldNames()), day)
         self.bookings.write(self._booked(closed, day), day)
@@ -75,7 +75,7 @@ class SpendBooks:
         rows = today
         if closed:
             earlier = self.clicks.read(upto=closed[-1]).where("status = 'attributed'").withColumn("new", F.lit(False))
-            rows = today.unionByName(earlier.join(today.select("request_id").distinct(), "request_id", "left_semi"))
+            rows = today.unionByName(may_match(earlier, today))  # ads without a click today come out unchanged
         # The ad of a request is its last attributed click.
         ad = F.struct(*IMPRESSION_PAYLOAD, "click_time")
         order = F.struct("arrival_time", "seq")

@@ -37,6 +37,14 @@ def test_attribution_runs_do_not_shuffle_the_history(spark, tmp_path, looked_up)
     assert looked_up and not any("hashpartitioning(request_id" in plan for plan in looked_up)
 
 
+def test_closing_a_day_does_not_shuffle_the_history(spark, tmp_path, looked_up):
+    impressions = spark.createDataFrame([(1, "a", "ad", "", 2.0, "x", "", 5, 5)], IMPRESSION_EVENT)
+    books = settlement_jobs.SpendBooks(spark, str(tmp_path))
+    books.close(impressions, spark.createDataFrame([(1, "a", 6, 6)], CLICK_EVENT), 0)
+    assert [r.charged for r in books.bookings.read().collect()] == [2.0]
+    assert looked_up and not any("hashpartitioning(request_id" in plan for plan in looked_up)
+
+
 def test_day_runs_write_what_changed(spark, tmp_path):
     store = spark.createDataFrame([("a", "ad0", "", 1.0, "", "", 5)], IMPRESSION_STORE)
     ledger = ledgers.AttributionLedger(spark, str(tmp_path), store=store)
