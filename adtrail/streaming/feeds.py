@@ -110,7 +110,9 @@ class RequestReceiver:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         decoded_path = self._path("decoded", batch_id)
-        decode_bodies(batch).write.mode("overwrite").parquet(decoded_path)
+        # A batch may come as one large file, which a single task would decode.
+        spread = batch.repartition(self.spark.sparkContext.defaultParallelism)
+        decode_bodies(spread).write.mode("overwrite").parquet(decoded_path)
         decoded = self.spark.read.parquet(decoded_path)
         decoded.where(F.col("status") != "accepted").select("seq", "arrival_time", "kind", "body", "status").write.mode(
             "overwrite"
