@@ -3,8 +3,8 @@
 Grams start short and grow while they are frequent, so common letter runs make
 long grams and no gram names very many words.  A word has one gram at each place, and
 an edit changes only those that hold the edited character.  Near words
-therefore agree in all but that many grams; enough of each word's rarest grams are
-indexed to find every such pair, and the pairs are verified.
+therefore agree in all others.  Of each word the rarest grams are indexed, as many as it
+takes for no edit to change them all, which finds every such pair; the pairs are verified.
 """
 
 from __future__ import annotations
@@ -37,8 +37,8 @@ def _all_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         grams = []
         for word in map(_marked, batch["word"].to_pylist()):
-            # Every gram but the longest may be extended.
-            grams += [word[i : i + size] for size in range(MIN_GRAM, MAX_GRAM) for i in range(len(word) - size + 1)]
+            # The longest can't be extended, but which of them are rare counts too.
+            grams += [word[i : i + size] for size in range(MIN_GRAM, MAX_GRAM + 1) for i in range(len(word) - size + 1)]
         yield pa.RecordBatch.from_arrays([pa.array(grams, pa.string())], ["gram"])
 
 
@@ -63,27 +63,39 @@ def grams_of(word: str, frequent: dict[str, int]) -> list[tuple[int, str]]:
 
 def indexed_grams(word: str, frequent: dict[str, int]) -> list[tuple[int, str]]:
     """The rarest grams of a word, one of which any near word shares and indexes too."""
-    grams = grams_of(word, frequent)
-    affected = [0] * (len(word) + 2)
-    for start, gram in grams:
-        for place in range(start, start + len(gram)):
-            affected[place] += 1
-    grams.sort(key=lambda g: (frequent.get(g[1], 0), g[1], g[0]))
-    return grams[: max(affected[1:-1], default=0) + 1]
+    grams = sorted(grams_of(word, frequent), key=lambda g: (frequent.get(g[1], 0), g[1], g[0]))
+    # Places that all grams so far have in common: an edit there would change every one of them.
+    first, end = 0, len(word) + 2
+    for taken, (start, gram) in enumerate(grams, 1):
+        first, end = max(first, start), min(end, start + len(gram))
+        if first >= end:
+            return grams[:taken]
+    return grams
+
+
+def _letters(word: str) -> int:
+    """The letters of a word as bits of a long; one edit changes two of them at most."""
+    bits = 0
+    for letter in set(word):
+        bits |= 1 << ord(letter) % 63
+    return bits
 
 
 def _index(frequent: Broadcast):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, places, grams = [], [], []
-            for row, word in enumerate(batch["word"].to_pylist()):
+            words = batch["word"].to_pylist()
+            for row, word in enumerate(words):
                 for place, gram in indexed_grams(word, frequent.value):
                     rows.append(row)
                     places.append(place)
                     grams.append(gram)
+            rows = pa.array(rows, pa.int64())
+            letters = pa.array(map(_letters, words), pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch["word"].take(pa.array(rows, pa.int64())), pa.array(places, pa.int32()), pa.array(grams, pa.string())],
-                ["word", "place", "gram"],
+                [batch["word"].take(rows), letters.take(rows), pa.array(places, pa.int32()), pa.array(grams, pa.string())],
+                ["word", "letters", "place", "gram"],
             )
 
     return run
@@ -95,16 +107,19 @@ def near_words(words: DataFrame) -> DataFrame:
     spark = words.sparkSession
     path = run_dir(spark, "grams")
     frequent = spark.sparkContext.broadcast(frequent_grams(words))
-    words.select("word").mapInArrow(_index(frequent), "word string, place int, gram string").write.parquet(path)
+    words.select("word").mapInArrow(_index(frequent), "word string, letters long, place int, gram string").write.parquet(path)
     index = spark.read.parquet(path).withColumn("size", F.length("word"))
     # A gram before the edit keeps its place; one behind it moves with the word's length.
     shifts = F.array(*[F.struct(F.lit(longer).alias("longer"), F.lit(moved).alias("moved")) for longer, moved in ((0, 0), (1, 0), (1, 1))])
-    asked = index.select("gram", "word", "place", "size", F.explode(shifts).alias("_s")).select(
+    asked = index.select("gram", "word", "letters", "place", "size", F.explode(shifts).alias("_s")).select(
         "gram", (F.col("place") + F.col("_s.moved")).alias("place"), (F.col("size") + F.col("_s.longer")).alias("size"),
-        F.col("word").alias("a"), (F.col("_s.longer") == 1).alias("longer"),
+        F.col("word").alias("a"), F.col("letters").alias("a_letters"), (F.col("_s.longer") == 1).alias("longer"),
     )
     met = asked.join(index.withColumnRenamed("word", "b"), ["gram", "place", "size"])
-    return met.where((F.col("longer") | (F.col("a") < F.col("b"))) & (F.levenshtein("a", "b", 1) == 1)).select("a", "b").distinct()
+    # Most words that share a gram differ in many letters, which is seen sooner than their distance.
+    alike = F.bit_count(F.col("a_letters").bitwiseXOR(F.col("letters"))) <= 2
+    once = F.col("longer") | (F.col("a") < F.col("b"))
+    return met.where(alike & once & (F.levenshtein("a", "b", 1) == 1)).select("a", "b").distinct()
 
 
 def _roots(forms: DataFrame) -> DataFrame:

@@ -51,3 +51,14 @@ def test_equals_comparison_of_all_words(spark, monkeypatch, frequent):
 
 def test_no_words(spark):
     assert spelling.group_variants(spark.createDataFrame([("short",)], "word string")).count() == 0
+
+
+def test_common_beginnings_are_not_indexed(spark, monkeypatch):
+    monkeypatch.setattr(spelling, "FREQUENT_GRAMS", 100)
+    rng = random.Random(1)
+    words = sorted({"inter" + "".join(rng.choices("abcdefghijklmnop", k=9)) for _ in range(300)})
+    frequent = spelling.frequent_grams(spark.createDataFrame([(w,) for w in words], "word string"))
+    indexed = [[gram for _, gram in spelling.indexed_grams(word, frequent)] for word in words]
+    assert frequent["\x02inter"] == len(words)
+    assert not any("\x02inter" in grams for grams in indexed)
+    assert sum(map(len, indexed)) < 5 * len(words)
